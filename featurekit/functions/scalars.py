@@ -65,7 +65,7 @@ def suffix_id(c: str | Column, digits: int = 6) -> Column:
 def parse_date(c: str | Column, formats: Sequence[str] = ("MM/dd/yyyy", "yyyy-MM-dd")) -> Column:
     """Parse a date written in any of ``formats``; unreadable text gives NULL."""
     text = F.trim(col_of(c))
-    return F.coalesce(*[F.try_to_date(text, F.lit(fmt)) for fmt in formats])
+    return F.coalesce(*[F.try_to_date(text, fmt) for fmt in formats])
 
 
 def days_to_anchor(c: str | Column, anchor: str = OPENING_ANCHOR) -> Column:

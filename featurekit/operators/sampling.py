@@ -105,8 +105,7 @@ def dense_codes(values: DataFrame, col: str, name: str, buckets: int = 64) -> Da
     the ranges before it.  No step ranks the whole column on one task.
     """
     distinct = values.select(col).filter(F.col(col).isNotNull()).distinct()
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(distinct.approxQuantile(col, probs, 0.001))) if buckets > 1 else []
+    cuts = _range_cuts(distinct, col, buckets)
     bucket = F.lit(0)
     for cut in cuts:
         bucket = bucket + F.when(F.col(col) > F.lit(cut), 1).otherwise(0)
@@ -120,5 +119,30 @@ def dense_codes(values: DataFrame, col: str, name: str, buckets: int = 64) -> Da
             .select(col, (F.col("_offset") + F.col("_rn") - 1).cast("int").alias(name)))
 
 
+def _range_cuts(distinct: DataFrame, col: str, buckets: int) -> list:
+    """About ``buckets - 1`` cut values splitting the distinct values into equal ranges.
+
+    Numbers use the approximate quantile sketch; other types a bounded
+    random sample (at most ~50 values per range reach the driver).
+    """
+    if buckets <= 1:
+        return []
+    from pyspark.sql import types as T
+    dtype = distinct.schema[col].dataType
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType,
+                          T.FloatType, T.DoubleType)):
+        probs = [i / buckets for i in range(1, buckets)]
+        return sorted(set(distinct.approxQuantile(col, probs, 0.001)))
+    n = distinct.count()
+    if n == 0:
+        return []
+    fraction = min(1.0, 50.0 * buckets / n)
+    sample = sorted(r[0] for r in distinct.sample(fraction=fraction, seed=7).collect())
+    if not sample:
+        return []
+    step = max(1, len(sample) // buckets)
+    return sorted(set(sample[step::step]))
+
+
 def order_hash(key: Column, seed: int) -> Column:
     return stable_hash(seed, key)
