@@ -15,7 +15,9 @@ from featurekit.functions import scalars as S
 from featurekit.operators import geometry as G
 from featurekit.operators import profile as P
 from featurekit.operators import sampling
-from featurekit.sources.tables import read_table
+from featurekit.session import job_folder
+from featurekit.sources import files
+from featurekit.sources.tables import read_table, table_path
 
 LABEL = "scalar_coupling_constant"
 PAIR_COLUMNS = ["id", "molecule_name", "atom_index_0", "atom_index_1", "type"]
@@ -108,6 +110,24 @@ def pair_neighbor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbor_features(spark, data_dir)
 
 
+def pair_feature_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbour features stored once per coupling type, then reloaded from storage.
+
+    A rerun finds the types already stored and computes only the missing
+    ones, so model runs can restart without rebuilding features.
+    """
+    inputs = [table_path(data_dir, t) for t in ("coupling_train", "coupling_test",
+                                                 "atom_structures")]
+    root = f"{job_folder(spark, 'pair_feature_checkpoint', *inputs)}/features"
+    feats = neighbor_features(spark, data_dir)
+    missing = [t for t in S.COUPLING_TYPES if t not in files.stored_groups(spark, root, "type")]
+    if missing:
+        todo = feats.filter(F.col("type").isin(missing)).persist()
+        files.store_per_group(todo, root, "type", missing)
+        todo.unpersist()
+    return files.read_groups(spark, root, "type", feats.schema)
+
+
 def pooled_features(features: DataFrame) -> DataFrame:
     """Stack all types: slots beyond a type's width become 0, the type becomes a code."""
     kinds = [F.coalesce(F.col(c), F.lit(0)).alias(c) for c in G.kind_column_names()]
