@@ -139,7 +139,7 @@ def linear_svm(c: float, rows: int, features: str = "features", label: str = "la
 
 def forest_grid(train: DataFrame, trees: Sequence[int], min_split: Sequence[int],
                 depths: Sequence[int], fold_col: str = "fold", seed: int = 42,
-                parallelism: int = 8) -> DataFrame:
+                parallelism: int = 16) -> DataFrame:
     """Mean held-out-fold accuracy per forest setting, best flagged.
 
     A node may split only if it holds at least ``min_split`` rows; MLlib

@@ -19,7 +19,8 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "featurekit", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Return a session with the settings these jobs are written for.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
@@ -41,6 +42,9 @@ def build_session(app_name: str = "featurekit", master: str | None = None,
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if driver_memory:
+        # only takes effect when this call starts the JVM (local mode: the driver runs the tasks)
+        conf["spark.driver.memory"] = driver_memory
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -20,7 +20,8 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("featurekit-tests", master="local[8]", shuffle_partitions=8)
+    session = build_session("featurekit-tests", master="local[8]", shuffle_partitions=8,
+                            driver_memory="8g")
     if not session.conf.get("spark.checkpoint.dir", None):
         root = tempfile.mkdtemp(prefix="featurekit-tests-")
         session.conf.set("spark.checkpoint.dir", root)
