@@ -322,3 +322,47 @@ def coupling_fraction_sample(spark: SparkSession, data_dir: str, seed: int = DEF
                              fraction: float = 0.05) -> DataFrame:
     """Exactly round(fraction * n) distinct training pairs, uniformly."""
     return sampling.exact_sample(_raw_train_pairs(spark, data_dir), "id", seed, fraction=fraction)
+
+
+# ---------------------------------------------------------------- ingest with quarantine
+
+def atom_structure_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct atoms with normalised symbols; unknown symbols go to a quarantine table."""
+    root = job_folder(spark, "atom_structure_ingest", table_path(data_dir, "atom_structures"))
+    a = atoms(spark, data_dir, partitioned=True).withColumn(
+        "atom", S.element_code("symbol", default=None).cast("int"))
+    known = F.col("atom").isNotNull()
+    a.filter(~known).withColumn("reason", F.lit("unknown element symbol")) \
+        .write.mode("overwrite").parquet(f"{root}/quarantine")
+    a.filter(known).write.mode("overwrite").parquet(f"{root}/atoms")
+    return spark.read.parquet(f"{root}/atoms").select(
+        "molecule_name", "atom_index", "symbol", "atom", "x", "y", "z")
+
+
+def coupling_pair_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable pairs only: a known type, both endpoint atoms present, a label if training.
+
+    Every other pair is stored in a quarantine table with its reason.
+    """
+    inputs = [table_path(data_dir, t) for t in ("coupling_train", "coupling_test",
+                                                 "atom_structures")]
+    root = job_folder(spark, "coupling_pair_ingest", *inputs)
+    p = pairs(spark, data_dir, partitioned=True)
+    a = (atoms(spark, data_dir, partitioned=True).select("molecule_name", "atom_index")
+         .withColumnsRenamed({"molecule_name": "_m"}))
+    cond = ((p["molecule_name"] == a["_m"])
+            & ((a["atom_index"] == p["atom_index_0"]) | (a["atom_index"] == p["atom_index_1"])))
+    found = p.join(a, cond, "left").groupBy(*p.columns).agg(
+        F.count_if(F.col("atom_index") == F.col("atom_index_0")).alias("_has0"),
+        F.count_if(F.col("atom_index") == F.col("atom_index_1")).alias("_has1"))
+    reason = (F.when(~F.col("type").isin(S.COUPLING_TYPES), "unknown coupling type")
+              .when((F.col("_has0") == 0) | (F.col("_has1") == 0), "endpoint atom missing")
+              .when((F.col("split") == "train") & F.col(LABEL).isNull(), "training label missing"))
+    checked = found.withColumn("reason", reason).drop("_has0", "_has1")
+    checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
+        f"{root}/quarantine")
+    checked.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite") \
+        .partitionBy("split").parquet(f"{root}/pairs")
+    return spark.read.parquet(f"{root}/pairs").select(
+        "id", "split", "molecule_name", "atom_index_0", "atom_index_1", "type",
+        F.col(LABEL).cast("float").alias(LABEL))
