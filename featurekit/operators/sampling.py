@@ -19,12 +19,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from featurekit.functions.scalars import stable_hash
 
 BUCKET_BITS = 20
+_NUMERIC = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.FloatType, T.DoubleType)
 _HASH_BITS = 60
 
 
@@ -97,19 +100,23 @@ def assign_folds(df: DataFrame, key: str, folds: int, seed: int, name: str = "fo
     return df.withColumn(name, F.pmod(stable_hash(seed, F.col(key)), F.lit(folds)).cast("int"))
 
 
-def dense_codes(values: DataFrame, col: str, name: str, buckets: int = 64) -> DataFrame:
+def dense_codes(values: DataFrame, col: str, name: str, buckets: int | None = None) -> DataFrame:
     """Number the distinct values of ``col`` 0, 1, ... in ascending order.
 
-    Values are cut into ranges at approximate quantiles (a few boundary values
+    Values are cut into ranges at approximate quantiles (the boundary values
     reach the driver), ranked inside each range, and offset by the sizes of
-    the ranges before it.  No step ranks the whole column on one task.
+    the ranges before it.  No step ranks the whole column on one task.  By
+    default numbers get one range per four cores of the cluster (at least 64),
+    so a range stays small as the data and the cluster grow; other types get
+    64 ranges from a bounded sample.
     """
     distinct = values.select(col).filter(F.col(col).isNotNull()).distinct()
+    numeric = isinstance(distinct.schema[col].dataType, _NUMERIC)
+    if buckets is None:
+        cores = values.sparkSession.sparkContext.defaultParallelism
+        buckets = max(64, 4 * cores) if numeric else 64
     cuts = _range_cuts(distinct, col, buckets)
-    bucket = F.lit(0)
-    for cut in cuts:
-        bucket = bucket + F.when(F.col(col) > F.lit(cut), 1).otherwise(0)
-    with_bucket = distinct.withColumn("_r", bucket.cast("int"))
+    with_bucket = _with_range(distinct, col, cuts, numeric)
     sizes = with_bucket.groupBy("_r").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_r", (F.sum("_size").over(Window.orderBy("_r")) - F.col("_size"))
                            .alias("_offset"))
@@ -119,6 +126,27 @@ def dense_codes(values: DataFrame, col: str, name: str, buckets: int = 64) -> Da
             .select(col, (F.col("_offset") + F.col("_rn") - 1).cast("int").alias(name)))
 
 
+def _with_range(distinct: DataFrame, col: str, cuts: list, numeric: bool) -> DataFrame:
+    """Add ``_r``, the number of the value range each value falls in, in value order.
+
+    Numbers find their range by binary search over the cuts with MLlib's
+    ``Bucketizer`` (on the value cast to double; the cast is monotone, so the
+    ranges stay ordered; NaN, which Spark sorts last, gets a last range of
+    its own).  Other types count the cuts below the value.
+    """
+    if not cuts:
+        return distinct.withColumn("_r", F.lit(0))
+    if numeric:
+        splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
+        cast = distinct.withColumn("_v", F.col(col).cast("double"))
+        out = Bucketizer(splits=splits, inputCol="_v", outputCol="_b", handleInvalid="keep").transform(cast)
+        return out.withColumn("_r", F.col("_b").cast("int")).drop("_v", "_b")
+    index = F.lit(0)
+    for cut in cuts:
+        index = index + F.when(F.col(col) > F.lit(cut), 1).otherwise(0)
+    return distinct.withColumn("_r", index.cast("int"))
+
+
 def _range_cuts(distinct: DataFrame, col: str, buckets: int) -> list:
     """About ``buckets - 1`` cut values splitting the distinct values into equal ranges.
 
@@ -127,12 +155,9 @@ def _range_cuts(distinct: DataFrame, col: str, buckets: int) -> list:
     """
     if buckets <= 1:
         return []
-    from pyspark.sql import types as T
-    dtype = distinct.schema[col].dataType
-    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType,
-                          T.FloatType, T.DoubleType)):
+    if isinstance(distinct.schema[col].dataType, _NUMERIC):
         probs = [i / buckets for i in range(1, buckets)]
-        return sorted(set(distinct.approxQuantile(col, probs, 0.001)))
+        return sorted(set(distinct.approxQuantile(col, probs, min(0.001, 0.25 / buckets))))
     n = distinct.count()
     if n == 0:
         return []
