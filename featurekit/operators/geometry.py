@@ -6,10 +6,16 @@ of its group nearest the pair's midpoint, give them slots 2, 3, ... and
 measure distances among the first slots.
 
 Plan shape: pairs and points are both hash-partitioned by the group key once.
-Endpoint lookup, midpoint, candidate ranking and widening then all run inside
-those partitions (the windows and the aggregate are keyed by group first, so
-Spark reuses the partitioning and adds no further exchange).  The fan-out of
-a pair to its group's points is bounded by the group size.
+Two plans share that partitioning:
+
+* the long form (``expand_candidates`` then ``rank_candidates``) emits one
+  row per pair and candidate point, ranked in windows keyed by group first,
+  so Spark adds no further exchange; it serves jobs that return candidates;
+* the wide form (``nearest_slots``) gathers each group's points once into a
+  short array and answers each pair in one projection, so the pairs x points
+  expansion is never materialised, sorted or re-aggregated.
+
+The fan-out of a pair to its group's points is bounded by the group size.
 """
 
 from __future__ import annotations
@@ -83,6 +89,48 @@ def widen_slots(ranked: DataFrame, keys: list[str], max_slots: int = MAX_SLOTS)
     return ranked.groupBy(*keys).agg(*aggs)
 
 
+def nearest_slots(pairs: DataFrame, points: DataFrame, width: Column,
+                  group: str = "molecule_name", idx0: str = "atom_index_0",
+                  idx1: str = "atom_index_1", max_slots: int = MAX_SLOTS) -> DataFrame:
+    """One row per pair: endpoints ``x_0 .. z_1`` and slots ``atom_k, x_k, y_k, z_k``.
+
+    The same answer as ranking ``expand_candidates`` and widening the slots,
+    without a window or an aggregate over the candidates: each group's points
+    are gathered once into a short array (a group is one molecule, a few
+    dozen points), pairs join it on the group key they are already
+    partitioned by, and one projection finds the endpoints, measures, sorts
+    by (distance to the midpoint, point index) and reads slots by position.
+    Pairs without both endpoints, without a third point, or with no width
+    get no row; slots past the width are left for the caller to mask.
+    """
+    members = points.groupBy(group).agg(F.collect_list(
+        F.struct("atom_index", "atom", "x", "y", "z")).alias("_pts"))
+    def point(idx: str) -> Column:
+        return F.try_element_at(F.filter("_pts", lambda p: p["atom_index"] == F.col(idx)),
+                                F.lit(1))
+
+    def other(p: Column) -> Column:
+        return (p["atom_index"] != F.col(idx0)) & (p["atom_index"] != F.col(idx1))
+
+    # every filter comes before the sort, so the optimizer never copies the
+    # endpoint lookups into the per-point lambda when it pushes filters down
+    joined = (pairs.withColumn("width", width).join(members, group)
+              .filter(F.col("width").isNotNull() & F.exists("_pts", other)))
+    located = (joined.withColumns({"_e0": point(idx0), "_e1": point(idx1)})
+               .filter(F.col("_e0").isNotNull() & F.col("_e1").isNotNull()))
+    centre = [midpoint(F.col("_e0")[a], F.col("_e1")[a]) for a in "xyz"]
+    measured = F.transform(F.filter("_pts", other), lambda p: F.struct(
+        euclidean(p["x"], p["y"], p["z"], *centre).alias("d"), p["atom_index"].alias("i"),
+        p["atom"].alias("atom"), p["x"].alias("x"), p["y"].alias("y"), p["z"].alias("z")))
+    kept = located.withColumn("_near", F.slice(F.sort_array(measured), 1, max_slots - 2))
+    slots = []
+    for k in range(2, max_slots):
+        e = F.try_element_at(F.col("_near"), F.lit(k - 1))
+        slots += [e["atom"].alias(f"atom_{k}"), *[e[a].alias(f"{a}_{k}") for a in "xyz"]]
+    ends = [F.col(f"_e{s}")[a].alias(f"{a}_{s}") for s in (0, 1) for a in "xyz"]
+    return kept.select(*pairs.columns, "width", *ends, *slots)
+
+
 def slot_distance_columns(width: Column, max_slots: int = MAX_SLOTS,
                           fill_missing: bool = True) -> list[Column]:
     """``d_i_j`` for 1 <= i < max_slots and j < min(4, i).

@@ -97,10 +97,9 @@ def neighbor_features(spark: SparkSession, data_dir: str, splits=("train", "test
     of the molecule by distance to the endpoints' midpoint.  Pairs whose
     molecule lacks an endpoint or any third atom have no row.
     """
-    ranked = _ranked(spark, data_dir, splits)
-    keys = ["molecule_name", "id", "split", "type", LABEL, "width",
-            "x_0", "y_0", "z_0", "x_1", "y_1", "z_1"]
-    wide = G.widen_slots(ranked, keys)
+    p = pairs(spark, data_dir, splits, partitioned=True)
+    a = atoms(spark, data_dir, partitioned=True).drop("symbol")
+    wide = G.nearest_slots(p, a, S.lookup("type", S.TYPE_WIDTHS))
     width = F.col("width")
     return wide.select("id", "split", "type", *G.slot_kind_columns(width),
                        *G.slot_distance_columns(width), LABEL)
