@@ -65,12 +65,16 @@ def elastic_net(alpha: float, l1_ratio: float, label_sd: float, features: str =
 
 
 def elastic_net_grid(train: DataFrame, alphas: Sequence[float], ratios: Sequence[float],
-                     fold_col: str = "fold", parallelism: int = 8) -> DataFrame:
+                     fold_col: str = "fold", parallelism: int = 1) -> DataFrame:
     """Mean held-out-fold R^2 per (alpha, l1_ratio), with the best point flagged.
 
     ``train`` must carry ``features``, ``label`` and an integer fold column.
     The label's standard deviation is taken once over the whole training set
     to translate penalties, and every fold is scored by MLlib's evaluator.
+    Settings are fitted one at a time by default: the cross-validator's
+    threads share one evaluator whose parameters each thread copies to the
+    JVM, which intermittently fails under load; each fit is a single
+    distributed pass over the data either way.
     """
     sd = label_std(train)
     spark = train.sparkSession
