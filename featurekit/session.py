@@ -68,10 +68,8 @@ def storage_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a shared folder before running jobs that store tables")
-    root = tempfile.mkdtemp(prefix="featurekit-")
-    spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="featurekit-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
