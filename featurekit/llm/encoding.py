@@ -1,9 +1,9 @@
 """Byte-level BPE token ids of whole texts.
 
 A byte-level BPE tokenizer of this family never lets a token cross from a
-non-space character into white space, so a text is the sequence of its chunks
-(white space, then a run of other characters) and each distinct chunk needs to
-be encoded only once per worker.
+non-space character into white space. A text is so the sequence of its chunks
+(white space, then a run of other characters), and a worker needs to encode each
+distinct chunk only once.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 
@@ -19,10 +18,11 @@ import numpy as np
 WHITE_SPACE = ("\\t\\n\\x0b\\x0c\\r \\x85\\xa0\\u1680\\u2000-\\u200a"
                "\\u2028\\u2029\\u202f\\u205f\\u3000")
 _CHUNK = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-_STARTS_WITH_SPACE = re.compile(f"[{WHITE_SPACE}]+[^{WHITE_SPACE}]")
+#: White space other than single spaces and single line ends.
+_UNUSUAL = re.compile(f"[{WHITE_SPACE}]{{2}}|[{WHITE_SPACE.replace('\\n', '').replace(' ', '')}]")
 
-#: Chunks a worker remembers, and the longest one it keeps.
-KNOWN_CHUNKS = 600_000
+#: Chunks after which a worker starts to forget those not used lately, and the longest one it keeps.
+KNOWN_CHUNKS = 700_000
 LONGEST_KNOWN = 64
 
 
@@ -41,36 +41,64 @@ class TokenEncoder:
         # a byte-level vocabulary writes every byte as one character
         self._n_bytes = np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(size)])
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+
+    @staticmethod
+    def _keys(text: str) -> list[str]:
+        """A text's chunks: as written after a space, or without the one space they start with."""
+        if _UNUSUAL.search(text):
+            return [" " + c for c in _CHUNK.findall(text)]
+        keys = text.replace("\n", " \n").split(" ")
+        keys[0] = " " + keys[0]
+        return keys
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, without special tokens; a null text is empty."""
-        chunks = [_CHUNK.findall(text or "") for text in texts]
-        if len(self._known) > KNOWN_CHUNKS:
-            self._known.clear()
-        known = self._known
-        missing = set(chain.from_iterable(chunks)).difference(known)
+        if len(self._known) > KNOWN_CHUNKS:  # keeps what was used since the last time
+            self._known, self._older = {}, self._known
+        keys = [self._keys(text or "") for text in texts]
+        look_up = self._known.get
+        found = [[look_up(k) for k in own] for own in keys]
+        gaps = []
+        for own, ids in zip(keys, found):
+            i = -1
+            for _ in range(ids.count(None)):
+                i = ids.index(None, i + 1)
+                gaps.append((ids, i, own[i]))
+        missing = {key for _, _, key in gaps}
         self._learn(missing)
-        out = [b"".join([known[c] for c in own]) for own in chunks]
-        for chunk in missing:
-            if len(chunk) > LONGEST_KNOWN:
-                del known[chunk]
-        return out
+        for ids, i, key in gaps:
+            ids[i] = self._known[key]
+        for key in missing:
+            if len(key) > LONGEST_KNOWN:
+                del self._known[key]
+        return [b"".join(ids) for ids in found]
 
     def _learn(self, missing: set[str]) -> None:
-        joined, alone = [], []
-        for chunk in missing:
-            (joined if _STARTS_WITH_SPACE.match(chunk) else alone).append(chunk)
-        for chunk, ids in zip(alone, self._ids(alone)):
-            self._known[chunk] = ids.tobytes()
-        # chunks that start with white space keep their tokens when written one after another
-        groups = [joined[i:i + 256] for i in range(0, len(joined), 256)]
-        for group, ids in zip(groups, self._ids(["".join(g) for g in groups])):
-            ends = np.cumsum([len(c.encode()) for c in group])
+        known, older = self._known, self._older
+        # a mark after a letter is a token of its own, so most words with one are known without it
+        marked = [k for k in missing if k[-1:] in (".", ",") and k[-2:-1].isalpha()]
+        new = missing.difference(marked)
+        new.update([k[:-1] for k in marked], (" .", " ,"))
+        for key in [k for k in new if k in older]:
+            known[key] = older[key]
+        new = new.difference(known)
+        spaced = [k for k in new if k[:1] not in (" ", "\n", "")]
+        alone = [k for k in new if k[:1] in (" ", "\n", "")]
+        for key, ids in zip(alone, self._ids(
+                [k[1:] if k[:1] == " " else k or " " for k in alone])):
+            known[key] = ids.tobytes()
+        # words that start with a space keep their tokens when written one after another
+        groups = [spaced[i:i + 256] for i in range(0, len(spaced), 256)]
+        for group, ids in zip(groups, self._ids([" " + " ".join(g) for g in groups])):
+            ends = np.cumsum([len(k.encode()) + 1 for k in group])
             cuts = np.searchsorted(np.cumsum(self._n_bytes[ids]), ends, side="right") * 4
             data, start = ids.tobytes(), 0
-            for chunk, end in zip(group, cuts.tolist()):
-                self._known[chunk] = data[start:end]
+            for key, end in zip(group, cuts.tolist()):
+                known[key] = data[start:end]
                 start = end
+        for key in marked:
+            known[key] = known[key[:-1]] + known[" " + key[-1]]
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)

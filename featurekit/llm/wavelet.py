@@ -53,6 +53,8 @@ class WaveletMatrix:
     @classmethod
     def build(cls, values: np.ndarray) -> WaveletMatrix:
         planes, n = [], len(values)
+        if values.max(initial=0) < 1 << 16:
+            values = values.astype("<u2")
         for bit in reversed(range(max(1, int(values.max(initial=0)).bit_length()))):
             ones = (values >> bit & 1).astype(bool)
             planes.append(np.packbits(ones))
@@ -113,14 +115,14 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """The whole sequence, merged back plane by plane."""
-        out = np.zeros(self.n, "<u4")
+        out = np.zeros(self.n, "<u2" if len(self.planes) <= 16 else "<u4")
         for bit, plane, zeros in zip(range(len(self.planes)), reversed(self.planes),
                                      reversed(self._zeros)):
             ones, above = np.unpackbits(plane, count=self.n).astype(bool), np.empty_like(out)
             above[~ones] = out[:zeros]
-            above[ones] = out[zeros:] | np.uint32(1 << bit)
+            above[ones] = out[zeros:] | out.dtype.type(1 << bit)
             out = above
-        return out
+        return out.astype("<u4")
 
 
 def shard_bytes(doc_ids: list[int | None], lengths: list[int], ids: np.ndarray) -> bytes:
@@ -152,7 +154,7 @@ def open_shard(data: bytes) -> tuple[list[int | None], np.ndarray, WaveletMatrix
 
 
 def write_token_shards(docs: DataFrame, tokenizer_file: str, end_id: int = 0,
-                       shard_tokens: int = 4_000_000) -> DataFrame:
+                       shard_tokens: int = 1_000_000) -> DataFrame:
     """Write all documents' token ids, each followed by end_id, in ascending doc_id order.
 
     Returns the stored list of shard files: part and part_start (tokens of the
