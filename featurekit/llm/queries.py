@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekit.llm import packing, warc, wavelet
+from featurekit.llm import decontaminate, packing, simhash, warc, wavelet
 from featurekit.llm.encoding import default_tokenizer
 
 
@@ -39,9 +39,21 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and group of near copies of every document."""
+    groups = simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+                         "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with each benchmark item that it holds."""
+    return decontaminate.benchmark_matches(_table(spark, data_dir, "documents"),
+                                           _table(spark, data_dir, "benchmark"))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     raise NotImplementedError
 
 
-personal_data = quality_scores = near_duplicates = perplexity_rules = license_scan
-benchmark_leaks = repeated_passages = license_scan
+personal_data = quality_scores = perplexity_rules = repeated_passages = license_scan
