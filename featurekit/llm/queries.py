@@ -6,10 +6,11 @@ and returns one row per document, page or piece.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekit.llm import decontaminate, packing, simhash, warc, wavelet
+from featurekit.llm import decontaminate, packing, quality, simhash, warc, wavelet
+from featurekit.llm import license_scan as licenses
 from featurekit.llm.encoding import default_tokenizer
 
 
@@ -53,7 +54,37 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence mentions, notices and texts of every document.
+
+    score is 1 with a notice or licence text, one half with a bare mention only, else 0.
+    """
+    mentions = F.filter("matches", lambda m: m["template"].endswith("mention"))
+    starts = mentions["start"]
+    labels = lambda found: F.array_join(F.array_sort(F.array_distinct(found["label"])), ",")
+    return licenses.scan_licenses(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", F.size(mentions).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(mentions).alias("base_labels"), labels(F.col("matches")).alias("labels"),
+        F.when(F.size("matches") > F.size(mentions), 1.0).when(F.size("matches") > 0, 0.5)
+        .otherwise(0.0).alias("score"))
+
+
+def _held_out() -> Column:
+    """Whether a document is kept out of training: a quarter of all, by checksum of the id."""
+    return F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 4 == 2
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the labels."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = quality.train(docs, labels.filter(~_held_out()))
+    return quality.score_quality(docs.select("doc_id", "text"), model).select(
+        "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     raise NotImplementedError
 
 
-personal_data = quality_scores = perplexity_rules = repeated_passages = license_scan
+perplexity_rules = repeated_passages = personal_data
