@@ -180,8 +180,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_size: int = 20_000) -> Addi
     return fit(values[order], rows["quality"].to_numpy(float)[order])
 
 
-def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """docs with a column score: the probability that a document is of good quality."""
+def score_quality(docs: DataFrame, model: AdditiveModel, column: str = "score") -> DataFrame:
+    """docs with one more column: the probability that a document is of good quality."""
 
     @F.pandas_udf("double")
     def score(texts):
@@ -189,4 +189,4 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
 
         return pd.Series(model.score(np.array([features(t) for t in texts]).reshape(-1, len(FEATURES))))
 
-    return docs.withColumn("score", score(F.col("text").cast("string")))
+    return docs.withColumn(column, score(F.col("text").cast("string")))

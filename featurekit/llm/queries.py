@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekit.llm import decontaminate, packing, quality, simhash, warc, wavelet
+from featurekit.llm import decontaminate, packing, perplexity, quality, simhash, warc, wavelet
 from featurekit.llm import license_scan as licenses
+from featurekit.llm import personal_data as private
 from featurekit.llm.encoding import default_tokenizer
 
 
@@ -84,7 +85,24 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    found = private.find_personal_data(_table(spark, data_dir, "documents"))
+    joined = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"] != private.LEARNED)
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [F.size(F.filter(kinds, F.lit(kind).eqNullSafe)).cast("long").alias(f"n_{kind}")
+              for kind in private.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     raise NotImplementedError
 
 
-perplexity_rules = repeated_passages = personal_data
+def perplexity_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule measures, perplexity and verdict of every document."""
+    return perplexity.perplexity_verdicts(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", F.exp("log_perplexity").alias("perplexity"))
