@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from featurekit.llm import decontaminate, packing, personal_data, quality, simhash
 from featurekit.llm.encoding import default_tokenizer
+from featurekit.llm.rows import KEYS, keyed_documents, keyed_results
 from featurekit.llm.storage import store
 
 #: Documents with a lower probability of good quality are rejected.
@@ -34,14 +35,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(docs)
-    # the document that names a group stays; the rows without an id are in no group of theirs
-    chosen = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first")
+    chosen = keyed_results(groups.groupBy("component").agg(first).select("first.doc_id", "first.text_hash"))
+    return keyed_documents(docs).join(chosen, KEYS, "left_semi").dropDuplicates(KEYS).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     leaks = decontaminate.benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return keyed_documents(docs).join(keyed_results(leaks), KEYS, "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

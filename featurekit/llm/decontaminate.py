@@ -23,9 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featurekit.llm.rows import text_hash
 from featurekit.llm.storage import new_folder, read_file, write_file
 
-LEAKS = "doc_id long, item_id long, edits int, item_chars int"
+LEAKS = "doc_id long, text_hash long, item_id long, edits int, item_chars int"
 
 
 def normalised(text: str | None) -> str:
@@ -124,20 +125,20 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, edit_share: float = 0.0
     smallest number that turns the item into a passage of the document.
     """
     folder = new_folder(docs.sparkSession, "benchmark-items")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), text_hash())
 
     def matches(path: str) -> DataFrame:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             search = _search(path, edit_share)
             for batch in batches:
                 rows = []
-                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                    rows += [(doc_id, search.items[i][0], edits, len(search.items[i][1]))
+                for doc_id, text, key in zip(*(c.to_pylist() for c in batch.columns)):
+                    rows += [(doc_id, key, search.items[i][0], edits, len(search.items[i][1]))
                              for i, edits in search.find(normalised(text))]
                 if rows:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 2 + [pa.int32()] * 2)],
-                        ["doc_id", "item_id", "edits", "item_chars"])
+                        [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.int32()] * 2)],
+                        ["doc_id", "text_hash", "item_id", "edits", "item_chars"])
 
         return texts.mapInArrow(find, LEAKS)
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featurekit.llm.rows import KEYS, keyed_documents, keyed_results, text_hash
 from featurekit.llm.storage import store
 
 #: What each kind looks like. Starts are tied to the start of a run of characters or to the end of
@@ -122,7 +123,7 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, least_seeds: int = 5,
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     source = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
     found = source.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"),
+        "doc_id", text_hash().alias("text_hash"),
         *[_matches(F.col("text"), pattern, NEEDS[kind]).alias(kind) for kind, pattern in PATTERNS.items()],
         _matches(F.col("text"), INSTANCE, "").alias("instances"))
     base = F.concat(*[_spans(_valid(kind), kind, rank) for rank, kind in enumerate(PATTERNS)])
@@ -151,8 +152,8 @@ def mask_personal_data(docs: DataFrame, found: DataFrame) -> DataFrame:
     found is what find_personal_data returns for docs; overlapping spans become
     one mask, named for the first.
     """
-    spans = found.filter(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"]) \
-        .select(F.col("doc_id").alias("_of"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
+    spans = keyed_results(found.filter(F.size("spans") > 0)).withColumnRenamed("spans", "_spans") \
+        .dropDuplicates(KEYS)
     text = F.col("text")
     masked = F.aggregate(
         "_spans", F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts")),
@@ -163,6 +164,6 @@ def mask_personal_data(docs: DataFrame, found: DataFrame) -> DataFrame:
                                         F.concat(F.lit("<"), span["kind"], F.lit(">"))))).alias("parts")),
         lambda state: F.concat(F.array_join(state["parts"], ""),
                                text.substr(state["end"] + 1, F.length(text))))
-    return docs.join(spans, (F.col("doc_id") == F.col("_of")) & (F.xxhash64("text") == F.col("_hash")), "left") \
+    return keyed_documents(docs).join(spans, KEYS, "left") \
         .withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(masked)) \
         .select(*docs.columns)

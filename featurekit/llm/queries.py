@@ -51,7 +51,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with each benchmark item that it holds."""
     return decontaminate.benchmark_matches(_table(spark, data_dir, "documents"),
-                                           _table(spark, data_dir, "benchmark"))
+                                           _table(spark, data_dir, "benchmark")).drop("text_hash")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

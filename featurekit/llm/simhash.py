@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurekit.llm.components import connected_components
+from featurekit.llm.rows import text_hash
 from featurekit.llm.storage import store
 
 BLOCKS, BLOCK_BITS = 4, 16
@@ -56,18 +57,18 @@ def simhash(texts: list[str | None], shingle_words: int) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id and fingerprint (as a signed long) of every document."""
+    """doc_id, text_hash and fingerprint (as a signed long) of every document."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
                 found = simhash(part.column(1).to_pylist(), shingle_words).view(np.int64)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found)],
-                                                 ["doc_id", "fingerprint"])
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(found)],
+                                                 ["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
-        .mapInArrow(compute, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), text_hash()) \
+        .mapInArrow(compute, "doc_id long, text_hash long, fingerprint long")
 
 
 def close_links(a: np.ndarray, b: np.ndarray, radius: int) -> np.ndarray:
@@ -132,10 +133,10 @@ def fingerprint_links(distinct: DataFrame, radius: int, tile_size: int = 2048) -
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """doc_id, fingerprint and component_id of every document.
+    """doc_id, text_hash, fingerprint, component and component_id of every document.
 
-    component_id is the smallest doc_id that links of at most radius differing
-    bits reach, over any number of steps.
+    Links join fingerprints of at most radius differing bits, over any number of
+    steps. component is one fingerprint of the group, component_id its smallest doc_id.
     """
     found = store(fingerprints(docs, shingle_words), "fingerprints")
     distinct = store(found.groupBy("fingerprint").agg(F.min("doc_id").alias("first")),
@@ -145,5 +146,5 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
                            "fingerprint", "left") \
         .withColumn("component", F.coalesce("component", "fingerprint"))
     firsts = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    labels = groups.join(firsts, "component").select("fingerprint", "component_id")
-    return found.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    labels = groups.join(firsts, "component").select("fingerprint", "component", "component_id")
+    return found.join(labels, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component", "component_id")
