@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekit.llm import decontaminate, packing, perplexity, quality, simhash, warc, wavelet
+from featurekit.llm import decontaminate, packing, perplexity, quality, repeats, simhash, warc, wavelet
 from featurekit.llm import license_scan as licenses
 from featurekit.llm import personal_data as private
 from featurekit.llm.encoding import default_tokenizer
@@ -98,7 +98,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """What is left of every document without passages that occur elsewhere too."""
+    return repeats.remove_repeats(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
 def perplexity_rules(spark: SparkSession, data_dir: str) -> DataFrame:
