@@ -74,8 +74,8 @@ def passages(words: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
 class FMIndex:
     """Counts how often word sequences occur in a text, by backward search."""
 
-    def __init__(self, text: np.ndarray, longest: int):
-        """text: numbers from 0; longest: the length of the longest sequence to search for."""
+    def __init__(self, text: np.ndarray, longest: int, n_symbols: int):
+        """text: numbers below n_symbols; longest: length of the longest sequence to search for."""
         n = len(text)
         ranks, width = np.unique(text, return_inverse=True)[1] + 1, 1
         while width < longest + 1 and ranks.max() < n:  # order suffixes by twice as many words
@@ -83,7 +83,7 @@ class FMIndex:
             ranks = np.unique(ranks * (n + 1) + after, return_inverse=True)[1] + 1
             width *= 2
         last_column = text[np.argsort(ranks, kind="stable") - 1]
-        self.levels = max(1, int(text.max()).bit_length())
+        self.levels = max(1, (n_symbols - 1).bit_length())
         self.bits, self.before, self.zeros = [], [], []
         for level in reversed(range(self.levels)):
             ones = last_column >> level & 1
@@ -94,7 +94,7 @@ class FMIndex:
             self.before.append(np.concatenate([[0], np.cumsum(np.bitwise_count(words), dtype=np.int64)]))
             self.zeros.append(n - int(ones.sum()))
             last_column = np.concatenate([last_column[ones == 0], last_column[ones == 1]])
-        sizes = np.bincount(text)
+        sizes = np.bincount(text, minlength=n_symbols)
         self.first = np.cumsum(sizes) - sizes
         symbols = np.arange(len(sizes))
         self.offsets = self._descend(symbols, np.zeros(len(sizes), np.int64))
@@ -134,7 +134,7 @@ def _search_shard(table: pa.Table, window: int) -> pa.Table:
     # the index holds the passages at home here, each closed by a zero
     ends = np.repeat(home, sizes)
     text = np.insert(words[ends], np.cumsum(sizes[home]), 0)
-    index = FMIndex(text, window) if home.any() else None
+    index = FMIndex(text, window, int(words.max()) + 1) if home.any() else None
     rows, places = [], []
     for least, asked in ((2, once & home), (1, once & ~home)):
         passage = np.repeat(np.flatnonzero(asked), (sizes - window + 1)[asked])
@@ -195,9 +195,10 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     docs has the key columns and text.
     """
     found = store(_passage_table(docs, window), "passages")
-    anchors = found.groupBy("anchor").agg(
-        F.count("*").alias("n"), (F.min("passage") != F.max("passage")).alias("differ")).filter("n > 1")
-    shared = store(found.join(anchors.drop("n"), "anchor"), "shared-passages")
+    anchors = store(found.groupBy("anchor").agg(
+        F.count("*").alias("n"), (F.min("passage") != F.max("passage")).alias("differ"))
+        .filter("n > 1").drop("n"), "shared-anchors")  # stored, so that a join can split a common anchor
+    shared = store(found.join(anchors, "anchor"), "shared-passages")
     runs = [*KEYS, "start", "n_windows"]
     differing = shared.filter("differ")
     first = F.min(F.struct(*runs)).alias("first")

@@ -77,13 +77,14 @@ def close_links(a: np.ndarray, b: np.ndarray, radius: int) -> np.ndarray:
     Same groups as all close pairs would give, with fewer links than fingerprints.
     """
     rows, columns = [], []
+    a, b = a.view(np.uint64), b.view(np.uint64)  # bit counts of signed numbers leave out the sign
     for at in range(0, len(a), 256):
         near = np.bitwise_count(a[at:at + 256, None] ^ b[None, :]) <= radius
         i, j = np.nonzero(near)
         rows.append(i + at)
         columns.append(j)
     i, j = np.concatenate(rows), np.concatenate(columns) + len(a)
-    nodes = np.concatenate([a, b])
+    nodes = np.concatenate([a, b]).view(np.int64)
     if len(i) <= len(nodes):
         return np.stack([nodes[i], nodes[j]], axis=1)
     label = np.arange(len(nodes))
