@@ -8,12 +8,15 @@ quoted in each docstring.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.ml.classification import LinearSVC, RandomForestClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+from collections.abc import Callable, Iterable, Sequence
+from itertools import product
+from multiprocessing.pool import ThreadPool
+
+from pyspark import SparkContext, inheritable_thread_target
+from pyspark.ml.classification import (LinearSVC, RandomForestClassificationModel,
+                                       RandomForestClassifier)
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +31,13 @@ def fit_partitions(df: DataFrame) -> DataFrame:
     task overhead on every step, while large tables keep every core busy.
     """
     n = df.count()
-    parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism * 4,
-                       -(-n // ROWS_PER_PARTITION)))
-    return df.repartition(parts)
+    return df.repartition(max(1, -(-n // ROWS_PER_PARTITION)))
+
+
+def run_side_by_side(df: DataFrame, fit: Callable, settings: Iterable, parallelism: int) -> list:
+    """fit(setting) for every setting, a few at a time; results in order of the settings."""
+    with ThreadPool(parallelism) as pool:
+        return pool.map(inheritable_thread_target(df.sparkSession)(fit), settings, chunksize=1)
 
 
 def label_std(df: DataFrame, label: str = "label") -> float:
@@ -65,35 +72,30 @@ def elastic_net(alpha: float, l1_ratio: float, label_sd: float, features: str =
 
 
 def elastic_net_grid(train: DataFrame, alphas: Sequence[float], ratios: Sequence[float],
-                     fold_col: str = "fold", parallelism: int = 1) -> DataFrame:
+                     fold_col: str = "fold", parallelism: int = 8) -> DataFrame:
     """Mean held-out-fold R^2 per (alpha, l1_ratio), with the best point flagged.
 
     ``train`` must carry ``features``, ``label`` and an integer fold column.
     The label's standard deviation is taken once over the whole training set
-    to translate penalties, and every fold is scored by MLlib's evaluator.
-    Settings are fitted one at a time by default: the cross-validator's
-    threads share one evaluator whose parameters each thread copies to the
-    JVM, which intermittently fails under load; each fit is a single
-    distributed pass over the data either way.
+    to translate penalties.
     """
     sd = label_std(train)
-    spark = train.sparkSession
-    base = LinearRegression(standardization=False, solver="normal", maxIter=10000, tol=1e-12)
-    grid, points = [], []
-    for a in alphas:
-        for r in ratios:
-            reg, mix = elastic_net_params(a, r, sd)
-            grid.append({base.regParam: reg, base.elasticNetParam: mix})
-            points.append((float(a), float(r)))
-    folds = train.agg(F.max(fold_col)).first()[0] + 1
-    cv = CrossValidator(estimator=base, estimatorParamMaps=grid, foldCol=fold_col,
-                        numFolds=folds, evaluator=RegressionEvaluator(metricName="r2"),
-                        parallelism=parallelism)
-    model = cv.fit(train)
-    rows = [(a, r, float(m)) for (a, r), m in zip(points, model.avgMetrics)]
+    folds = range(train.agg(F.max(fold_col)).first()[0] + 1)
+
+    def held_out_r2(setting: tuple[float, float, int]) -> float:
+        alpha, ratio, fold = setting
+        model = elastic_net(alpha, ratio, sd).fit(train.filter(F.col(fold_col) != fold))
+        scored = model.transform(train.filter(F.col(fold_col) == fold))
+        return RegressionEvaluator(metricName="r2").evaluate(scored)
+
+    points = [(float(a), float(r)) for a in alphas for r in ratios]
+    scores = run_side_by_side(train, held_out_r2, [(*p, k) for p in points for k in folds], parallelism)
+    n = len(folds)
+    rows = [(a, r, sum(scores[i * n:(i + 1) * n]) / n) for i, (a, r) in enumerate(points)]
     best = max(rows, key=lambda t: (t[2], -t[0], -t[1]))
-    return spark.createDataFrame([(a, r, m, (a, r) == best[:2]) for a, r, m in rows],
-                                 "alpha double, l1_ratio double, mean_r2 double, best boolean")
+    return train.sparkSession.createDataFrame(
+        [(a, r, m, (a, r) == best[:2]) for a, r, m in rows],
+        "alpha double, l1_ratio double, mean_r2 double, best boolean")
 
 
 def forest_regressor(trees: int = 100, depth: int = 10, seed: int = 42,
@@ -110,6 +112,21 @@ def boosted_regressor(rounds: int, step: float, depth: int = 5, seed: int = 42,
                         minInstancesPerNode=min_rows, lossType="squared", maxBins=64)
 
 
+def stopping_round(curve: Sequence[float], patience: int) -> tuple[int, int, bool]:
+    """(last round run, best round, whether patience ran out) for an error curve.
+
+    Rounds count from 1. The walk ends at the first stretch of ``patience``
+    rounds without improvement; what the curve does later doesn't count.
+    """
+    best = 0
+    for i, error in enumerate(curve):
+        if error < curve[best]:
+            best = i
+        elif i - best >= patience:
+            return i + 1, best + 1, True
+    return len(curve), best + 1, False
+
+
 def early_stopped_boosting(train: DataFrame, holdout: DataFrame, make, max_rounds: int,
                            patience: int, loss: str = "squared", first_budget: int | None = None):
     """Boost until the holdout error has not improved for ``patience`` rounds.
@@ -117,17 +134,16 @@ def early_stopped_boosting(train: DataFrame, holdout: DataFrame, make, max_round
     MLlib boosting fits a fixed number of rounds, so the model is fitted with
     a budget, the holdout error of every prefix is read with
     ``evaluateEachIteration``, and the budget doubles (up to ``max_rounds``)
-    while the best round is still within ``patience`` of the end.  Returns
-    (model, per-round holdout errors up to the stopping round, best round).
+    until patience runs out within it.  Returns (model, per-round holdout
+    errors up to the stopping round, best round).
     """
     budget = min(first_budget or max(3 * patience, 30), max_rounds)
     while True:
         model = make(budget).fit(train)
         curve = list(model.evaluateEachIteration(holdout, loss))
-        best = min(range(len(curve)), key=lambda i: (curve[i], i)) + 1
-        if best + patience <= budget or budget >= max_rounds:
-            stop = min(best + patience, budget)
-            return model, curve[:stop], best
+        last, best, stopped = stopping_round(curve, patience)
+        if stopped or budget >= max_rounds:
+            return model, curve[:last], best
         budget = min(budget * 2, max_rounds)
 
 
@@ -141,35 +157,59 @@ def linear_svm(c: float, rows: int, features: str = "features", label: str = "la
                      standardization=False, maxIter=max_iter, tol=1e-8)
 
 
+def first_trees(forest: RandomForestClassificationModel, n: int) -> RandomForestClassificationModel:
+    """The forest of a fitted forest's first n trees."""
+    java, context = forest._java_obj, SparkContext.getOrCreate()
+    trees, jvm = java.trees(), context._jvm
+    some = context._gateway.new_array(
+        jvm.org.apache.spark.ml.classification.DecisionTreeClassificationModel, n)
+    for i in range(n):
+        some[i] = trees[i]
+    return RandomForestClassificationModel(
+        jvm.org.apache.spark.ml.classification.RandomForestClassificationModel(
+            f"{forest.uid}_{n}", some, java.numFeatures(), java.numClasses()))
+
+
+def accuracy(model, rows: DataFrame) -> float | None:
+    return model.transform(rows).agg(
+        F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+
+
 def forest_grid(train: DataFrame, trees: Sequence[int], min_split: Sequence[int],
                 depths: Sequence[int], fold_col: str = "fold", seed: int = 42,
-                parallelism: int = 16) -> DataFrame:
+                parallelism: int = 8) -> DataFrame:
     """Mean held-out-fold accuracy per forest setting, best flagged.
 
-    A node may split only if it holds at least ``min_split`` rows; MLlib
-    bounds rows per child instead, so a child minimum of half the split
+    One forest of the largest size is fitted per split minimum, depth and
+    fold; its first trees serve as the smaller forests.  If no tree reaches
+    the depth allowed, a greater depth gives the same forest and isn't fitted
+    again.  A node may split only if it holds at least ``min_split`` rows;
+    MLlib bounds rows per child instead, so a child minimum of half the split
     minimum is used.  Ties prefer fewer trees, then a smaller split minimum,
     then a smaller depth.
     """
-    spark = train.sparkSession
-    base = RandomForestClassifier(seed=seed, featureSubsetStrategy="sqrt", maxBins=64)
-    grid, points = [], []
-    for t in trees:
-        for s in min_split:
-            for d in depths:
-                grid.append({base.numTrees: t, base.minInstancesPerNode: max(1, s // 2),
-                             base.maxDepth: min(d, 30)})
-                points.append((t, s, d))
-    folds = train.agg(F.max(fold_col)).first()[0] + 1
-    cv = CrossValidator(estimator=base, estimatorParamMaps=grid, foldCol=fold_col,
-                        numFolds=folds,
-                        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
-                        parallelism=parallelism)
-    model = cv.fit(train)
-    rows = [(t, s, d, float(m)) for (t, s, d), m in zip(points, model.avgMetrics)]
+    folds = [r[0] for r in train.select(fold_col).distinct().orderBy(fold_col).collect()]
+
+    def held_out_accuracies(setting: tuple[int, int]) -> dict[int, list[float]]:
+        least, fold = setting
+        others, rows = train.filter(F.col(fold_col) != fold), train.filter(F.col(fold_col) == fold)
+        found, grown, last = {}, False, None
+        for depth in sorted(depths):
+            if not grown:
+                forest = forest_classifier(max(trees), least, depth, seed).fit(others)
+                last = [accuracy(first_trees(forest, n), rows) for n in trees]
+                grown = max(tree.depth for tree in forest.trees) < depth
+            found[depth] = last
+        return found
+
+    settings = list(product(min_split, folds))
+    found = run_side_by_side(train, held_out_accuracies, settings, parallelism)
+    scores = {(s, d, k): own[d] for (s, k), own in zip(settings, found) for d in depths}
+    rows = [(t, s, d, sum(scores[s, d, k][i] for k in folds) / len(folds))
+            for i, t in enumerate(trees) for s in min_split for d in depths]
     best = max(rows, key=lambda r: (r[3], -r[0], -r[1], -r[2]))
-    return spark.createDataFrame(
-        [(t, s, d, m, (t, s, d) == best[:3]) for t, s, d, m in rows],
+    return train.sparkSession.createDataFrame(
+        [(*r, r == best) for r in rows],
         "trees int, min_split int, max_depth int, mean_accuracy double, best boolean")
 
 

@@ -159,8 +159,10 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     both = F.col("x").isNotNull() & F.col("y").isNotNull()
     stats = long.groupBy("a", "b").agg(
         F.count_if(both).alias("n"), F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
-    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
+        *[(F.min(F.when(both, F.col(c))) < F.max(F.when(both, F.col(c)))).alias(f"{c}_varies")
+          for c in ("x", "y")])  # rounding can leave a constant column a tiny sum of squares
+    defined = F.col("x_varies") & F.col("y_varies") & (F.col("sxx") > 0) & (F.col("syy") > 0)
     raw = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
         F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
     r = F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))

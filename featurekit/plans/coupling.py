@@ -354,7 +354,7 @@ def coupling_pair_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     found = p.join(a, cond, "left").groupBy(*p.columns).agg(
         F.count_if(F.col("atom_index") == F.col("atom_index_0")).alias("_has0"),
         F.count_if(F.col("atom_index") == F.col("atom_index_1")).alias("_has1"))
-    reason = (F.when(~F.col("type").isin(S.COUPLING_TYPES), "unknown coupling type")
+    reason = (F.when(~F.coalesce(F.col("type").isin(S.COUPLING_TYPES), F.lit(False)), "unknown coupling type")
               .when((F.col("_has0") == 0) | (F.col("_has1") == 0), "endpoint atom missing")
               .when((F.col("split") == "train") & F.col(LABEL).isNull(), "training label missing"))
     checked = found.withColumn("reason", reason).drop("_has0", "_has1")

@@ -16,6 +16,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+#: Raised whenever a job stores its tables differently, so that old ones aren't read.
+STORED_LAYOUT = 2
 
 
 def build_session(app_name: str = "featurekit", master: str | None = None,
@@ -72,12 +74,26 @@ def storage_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
+def _input_state(spark: SparkSession, path: str) -> str:
+    """Names, sizes and modification times of a table's files."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(at):
+        return ""
+    return "\n".join(sorted(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}"
+                            for f in files.listStatus(at)))
+
+
+def job_folder(spark: SparkSession, job: str, *inputs: str, follow_changes: bool = True) -> str:
     """A stable folder for one job over given inputs.
 
-    The name depends only on the job and its input paths, so a rerun after a
-    stop finds what the first run already stored and resumes from there.
+    A rerun after a stop finds what the first run already stored and resumes
+    from there; once a table's files or the layout of stored tables change, the
+    folder is another one.  With ``follow_changes`` off only the paths count, as
+    a stream needs whose source keeps getting files.
     """
-    digest = hashlib.sha1("\n".join(os.path.abspath(p) if "://" not in p else p
-                                    for p in inputs).encode()).hexdigest()[:16]
+    parts = [os.path.abspath(p) if "://" not in p else p for p in inputs]
+    if follow_changes:
+        parts += [str(STORED_LAYOUT), *[_input_state(spark, p) for p in inputs]]
+    digest = hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
     return f"{storage_root(spark)}/{job}/{digest}"

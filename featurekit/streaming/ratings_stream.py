@@ -94,7 +94,7 @@ def read_rating_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def rating_matrix_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """User x movie matrix maintained from the event stream; restart-safe."""
     source = table_path(data_dir, "movie_ratings")
-    folder = job_folder(spark, "rating_matrix_stream", source)
+    folder = job_folder(spark, "rating_matrix_stream", source, follow_changes=False)
     start_rating_matrix(spark, source, folder)
     return read_rating_matrix(spark, folder)
 
@@ -134,7 +134,7 @@ def read_daily_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def movie_daily_ratings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per movie and calendar day from the stream, late events included."""
     source = table_path(data_dir, "movie_ratings")
-    folder = job_folder(spark, "movie_daily_ratings_stream", source)
+    folder = job_folder(spark, "movie_daily_ratings_stream", source, follow_changes=False)
     start_daily_ratings(spark, source, folder)
     return read_daily_ratings(spark, folder)
 
@@ -171,6 +171,6 @@ def read_latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def latest_rating_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current rating per movie, upserted from the event stream."""
     source = table_path(data_dir, "movie_ratings")
-    folder = job_folder(spark, "latest_rating_upsert", source)
+    folder = job_folder(spark, "latest_rating_upsert", source, follow_changes=False)
     start_latest_ratings(spark, source, folder)
     return read_latest_ratings(spark, folder)

@@ -1,31 +1,13 @@
-import os
 import tempfile
 
 import pytest
 
 from featurekit.session import build_session
 
-TABLES = ["atom_structures", "coupling_train", "coupling_test", "house_train", "house_test",
-          "restaurant_train", "restaurant_test", "city_info", "passenger_train",
-          "passenger_test", "movie_ratings", "digit_files"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("featurekit-tests", master="local[8]", shuffle_partitions=8,
                             driver_memory="8g")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="featurekit-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     yield session
     session.stop()
 

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from featurekit.plans import digits
 from featurekit.sources import idx
 
-from conftest import data_dir
+from data_folders import data_dir
 
 
 def brute_force_decode(folder):
