@@ -170,9 +170,13 @@ def first_trees(forest: RandomForestClassificationModel, n: int) -> RandomForest
             f"{forest.uid}_{n}", some, java.numFeatures(), java.numClasses()))
 
 
-def accuracy(model, rows: DataFrame) -> float | None:
-    return model.transform(rows).agg(
-        F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+def accuracies(forest: RandomForestClassificationModel, sizes: Sequence[int], rows: DataFrame) -> list[float]:
+    """The accuracy of the forest's first trees, for several numbers of trees in one pass."""
+    scored = rows
+    for n in sizes:
+        part = first_trees(forest, n).setPredictionCol(f"by_{n}")
+        scored = part.setRawPredictionCol("").setProbabilityCol("").transform(scored)
+    return list(scored.agg(*[F.avg((F.col(f"by_{n}") == F.col("label")).cast("double")) for n in sizes]).first())
 
 
 def forest_grid(train: DataFrame, trees: Sequence[int], min_split: Sequence[int],
@@ -197,7 +201,7 @@ def forest_grid(train: DataFrame, trees: Sequence[int], min_split: Sequence[int]
         for depth in sorted(depths):
             if not grown:
                 forest = forest_classifier(max(trees), least, depth, seed).fit(others)
-                last = [accuracy(first_trees(forest, n), rows) for n in trees]
+                last = accuracies(forest, trees, rows)
                 grown = max(tree.depth for tree in forest.trees) < depth
             found[depth] = last
         return found
