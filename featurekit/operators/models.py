@@ -202,7 +202,7 @@ def forest_grid(train: DataFrame, trees: Sequence[int], min_split: Sequence[int]
             if not grown:
                 forest = forest_classifier(max(trees), least, depth, seed).fit(others)
                 last = accuracies(forest, trees, rows)
-                grown = max(tree.depth for tree in forest.trees) < depth
+                grown = max(tree.depth() for tree in forest._java_obj.trees()) < depth
             found[depth] = last
         return found
 
