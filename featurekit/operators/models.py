@@ -8,18 +8,23 @@ quoted in each docstring.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import product
 from multiprocessing.pool import ThreadPool
+from typing import NamedTuple
 
-from pyspark import SparkContext, inheritable_thread_target
-from pyspark.ml.classification import (LinearSVC, RandomForestClassificationModel,
-                                       RandomForestClassifier)
+import numpy as np
+import pandas as pd
+from pyspark import inheritable_thread_target
+from pyspark.ml.classification import LinearSVC, RandomForestClassifier
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featurekit.session import storage_root
 
 ROWS_PER_PARTITION = 50000
 
@@ -157,26 +162,67 @@ def linear_svm(c: float, rows: int, features: str = "features", label: str = "la
                      standardization=False, maxIter=max_iter, tol=1e-8)
 
 
-def first_trees(forest: RandomForestClassificationModel, n: int) -> RandomForestClassificationModel:
-    """The forest of a fitted forest's first n trees."""
-    java, context = forest._java_obj, SparkContext.getOrCreate()
-    trees, jvm = java.trees(), context._jvm
-    some = context._gateway.new_array(
-        jvm.org.apache.spark.ml.classification.DecisionTreeClassificationModel, n)
-    for i in range(n):
-        some[i] = trees[i]
-    return RandomForestClassificationModel(
-        jvm.org.apache.spark.ml.classification.RandomForestClassificationModel(
-            f"{forest.uid}_{n}", some, java.numFeatures(), java.numClasses()))
+class GrownForest(NamedTuple):
+    """A fitted classification forest whose trees can be cut back when scoring.
 
+    A tree that may only split nodes of at least ``min_split`` rows, or only down
+    to ``max_depth``, is the fully grown tree without the nodes below. One fit so
+    serves every such setting. Nodes of all trees share one numbering; a leaf's
+    feature is -1, ``rows`` are the training rows that reached a node and
+    ``shares`` the share of each class among them.
+    """
 
-def accuracies(forest: RandomForestClassificationModel, sizes: Sequence[int], rows: DataFrame) -> list[float]:
-    """The accuracy of the forest's first trees, for several numbers of trees in one pass."""
-    scored = rows
-    for n in sizes:
-        part = first_trees(forest, n).setPredictionCol(f"by_{n}")
-        scored = part.setRawPredictionCol("").setProbabilityCol("").transform(scored)
-    return list(scored.agg(*[F.avg((F.col(f"by_{n}") == F.col("label")).cast("double")) for n in sizes]).first())
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    rows: np.ndarray
+    shares: np.ndarray
+
+    def votes(self, x: np.ndarray, min_split: int, depths: Iterable[int]
+              ) -> Iterator[tuple[int, np.ndarray]]:
+        """For each depth, the class votes of the first 1, 2, ... trees: (trees, rows of x, classes)."""
+        ends = (self.feature < 0) | (self.rows < min_split)
+        at, own = np.repeat(self.roots[:, None], len(x), axis=1), np.arange(len(x))
+        for depth in range(max(depths) + 1):
+            if depth in depths:
+                yield depth, self.shares[at].cumsum(axis=0)
+            below = np.where(x[own, self.feature[at]] <= self.threshold[at], self.left[at], self.right[at])
+            at = np.where(ends[at], at, below)
+
+    def transform(self, df: DataFrame, min_split: int, max_depth: int) -> DataFrame:
+        """df with the predicted class as ``prediction``."""
+
+        @F.pandas_udf("double")
+        def predict(features: pd.Series) -> pd.Series:
+            if features.empty:
+                return pd.Series(dtype="float64")
+            (_, votes), = self.votes(np.stack(features), min_split, [max_depth])
+            return pd.Series(votes[-1].argmax(axis=1).astype(float))
+
+        return df.withColumn("prediction", predict(vector_to_array("features")))
+
+
+def grow_forest(train: DataFrame, trees: int, depth: int = 30, seed: int = 42) -> GrownForest:
+    """Fit a forest on numeric features, with every node split that can be.
+
+    MLlib stores a fitted forest as a table of nodes, from which the trees are read.
+    """
+    spark = train.sparkSession
+    path = f"{storage_root(spark)}/forest-{uuid.uuid4().hex}"
+    RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="sqrt",
+                           maxBins=64).fit(train).save(path)
+    nodes = spark.read.parquet(f"{path}/data").select(
+        "treeID", "nodeData.*", F.col("nodeData.split.featureIndex").alias("feature"),
+        F.get("nodeData.split.leftCategoriesOrThreshold", F.lit(0)).alias("threshold")) \
+        .drop("split").toPandas().sort_values(["treeID", "id"], ignore_index=True)
+    roots = np.flatnonzero(nodes["id"] == 0)
+    first = roots[nodes["treeID"]]
+    stats = np.stack(nodes["impurityStats"])
+    return GrownForest(roots, nodes["feature"].to_numpy(), nodes["threshold"].to_numpy(float),
+                       first + nodes["leftChild"].to_numpy(), first + nodes["rightChild"].to_numpy(),
+                       nodes["rawCount"].to_numpy(), stats / stats.sum(axis=1, keepdims=True))
 
 
 def forest_grid(train: DataFrame, trees: Sequence[int], min_split: Sequence[int],
@@ -184,41 +230,35 @@ def forest_grid(train: DataFrame, trees: Sequence[int], min_split: Sequence[int]
                 parallelism: int = 8) -> DataFrame:
     """Mean held-out-fold accuracy per forest setting, best flagged.
 
-    One forest of the largest size is fitted per split minimum, depth and
-    fold; its first trees serve as the smaller forests.  If no tree reaches
-    the depth allowed, a greater depth gives the same forest and isn't fitted
-    again.  A node may split only if it holds at least ``min_split`` rows;
-    MLlib bounds rows per child instead, so a child minimum of half the split
-    minimum is used.  Ties prefer fewer trees, then a smaller split minimum,
-    then a smaller depth.
+    One forest of the largest size is grown per fold; its first trees serve as
+    the smaller forests, and trees cut back as those with a greater split
+    minimum or a smaller depth.  Ties prefer fewer trees, then a smaller split
+    minimum, then a smaller depth.
     """
     folds = [r[0] for r in train.select(fold_col).distinct().orderBy(fold_col).collect()]
 
-    def held_out_accuracies(setting: tuple[int, int]) -> dict[int, list[float]]:
-        least, fold = setting
-        others, rows = train.filter(F.col(fold_col) != fold), train.filter(F.col(fold_col) == fold)
-        found, grown, last = {}, False, None
-        for depth in sorted(depths):
-            if not grown:
-                forest = forest_classifier(max(trees), least, depth, seed).fit(others)
-                last = accuracies(forest, trees, rows)
-                grown = max(tree.depth() for tree in forest._java_obj.trees()) < depth
-            found[depth] = last
-        return found
-
-    settings = list(product(min_split, folds))
-    found = run_side_by_side(train, held_out_accuracies, settings, parallelism)
-    scores = {(s, d, k): own[d] for (s, k), own in zip(settings, found) for d in depths}
-    rows = [(t, s, d, sum(scores[s, d, k][i] for k in folds) / len(folds))
-            for i, t in enumerate(trees) for s in min_split for d in depths]
+    def held_out_accuracies(fold: int) -> dict[tuple[int, int, int], float]:
+        forest = grow_forest(train.filter(F.col(fold_col) != fold), max(trees), max(depths), seed)
+
+        def count_hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                if len(batch):
+                    x, label = np.stack(batch["features"]), batch["label"].to_numpy()
+                    yield pd.DataFrame(
+                        [(t, s, d, (votes[t - 1].argmax(axis=1) == label).sum(), len(label))
+                         for s in min_split for d, votes in forest.votes(x, s, depths) for t in trees],
+                        columns=["trees", "min_split", "max_depth", "hits", "n"])
+
+        hits = train.filter(F.col(fold_col) == fold).select(
+            vector_to_array("features").alias("features"), "label").mapInPandas(
+            count_hits, "trees int, min_split int, max_depth int, hits long, n long")
+        return {r[:3]: r.accuracy for r in hits.groupBy("trees", "min_split", "max_depth")
+                .agg((F.sum("hits") / F.sum("n")).alias("accuracy")).collect()}
+
+    scores = run_side_by_side(train, held_out_accuracies, folds, parallelism)
+    rows = [(*point, sum(own[point] for own in scores) / len(folds))
+            for point in product(trees, min_split, depths)]
     best = max(rows, key=lambda r: (r[3], -r[0], -r[1], -r[2]))
     return train.sparkSession.createDataFrame(
         [(*r, r == best) for r in rows],
         "trees int, min_split int, max_depth int, mean_accuracy double, best boolean")
-
-
-def forest_classifier(trees: int, min_split: int, depth: int, seed: int = 42
-                      ) -> RandomForestClassifier:
-    return RandomForestClassifier(numTrees=trees, minInstancesPerNode=max(1, min_split // 2),
-                                  maxDepth=min(depth, 30), seed=seed,
-                                  featureSubsetStrategy="sqrt", maxBins=64)

@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 #: Raised whenever a job stores its tables differently, so that old ones aren't read.
-STORED_LAYOUT = 2
+STORED_LAYOUT = 3
 
 
 def build_session(app_name: str = "featurekit", master: str | None = None,

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.linalg import Vectors
 
 from featurekit.operators import models
@@ -31,14 +32,28 @@ def test_forest_grid_reports_every_point_and_the_first_best(spark):
     assert top > 0.9
 
 
-def test_first_trees_match_a_forest_of_that_size(spark):
+def test_grown_forest_votes_like_its_trees(spark):
     rows = _folded(spark).cache()
-    forest = models.forest_classifier(5, 5, 3).fit(rows)
-    part = models.first_trees(forest, 2)
-    assert len(part.trees) == 2
-    votes = [sum(t.predictProbability(r.features)[1] for t in forest.trees[:2]) / 2 for r in rows.collect()]
-    found = [r.probability[1] for r in part.transform(rows).collect()]
-    assert np.allclose(votes, found)
+    trees = RandomForestClassifier(numTrees=5, maxDepth=30, seed=42, featureSubsetStrategy="sqrt",
+                                   maxBins=64).fit(rows).trees
+    forest = models.grow_forest(rows, 5)
+    x = np.stack([r.features.toArray() for r in rows.collect()])
+    (_, votes), = forest.votes(x, 1, [30])
+    for n in (2, 5):
+        own = [sum(t.predictProbability(Vectors.dense(v))[1] for t in trees[:n]) for v in x]
+        assert np.allclose(votes[n - 1][:, 1], own)
+
+
+def test_grown_forest_is_cut_back_by_rows_and_depth(spark):
+    rows = _folded(spark).cache()
+    forest = models.grow_forest(rows, 3)
+    x = np.stack([r.features.toArray() for r in rows.collect()])
+    shares = forest.shares[forest.roots].cumsum(axis=0)[:, None]
+    for min_split, depth in ((1, 0), (10_000, 30)):  # nothing but the roots is left
+        (_, votes), = forest.votes(x, min_split, [depth])
+        assert np.allclose(votes, shares)
+    predicted = forest.transform(rows, 2, 30).filter("prediction = label").count()
+    assert predicted > 140
 
 
 def test_linear_grid_matches_single_fits(spark):
