@@ -53,8 +53,9 @@ def element_code(c: str | Column, default: int | None = 0) -> Column:
 
 
 def strip_prefix_id(c: str | Column, prefix: str) -> Column:
-    """``'molgen_000123'`` with prefix ``'molgen_'`` gives 123."""
-    return F.replace(col_of(c), F.lit(prefix), F.lit("")).try_cast("int")
+    """``'molgen_000123'`` with prefix ``'molgen_'`` gives 123; NULL unless only digits are left."""
+    rest = F.replace(col_of(c), F.lit(prefix), F.lit(""))
+    return F.when(rest.rlike(r"\A[0-9]+\z"), rest).try_cast("int")
 
 
 def suffix_id(c: str | Column, digits: int = 6) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -175,3 +175,55 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def distinct_with_counts(df: DataFrame, col: str) -> DataFrame:
     return df.groupBy(col).agg(F.count(F.lit(1)).alias("count"))
+
+
+def value_counts_by_side(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How many training and test rows hold each value of each column, NULL included.
+
+    Numbers stand in ``number``, all else in ``text``. The result is partitioned by
+    value ranges, and ``part`` numbers the ranges in order; store it before use,
+    since a second evaluation could cut the ranges elsewhere.
+    """
+    numbers = numeric_columns(train)
+    sides = [df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(c in numbers).alias("is_number"),
+                 (q(c) if c in numbers else F.lit(None)).cast("double").alias("number"),
+                 (F.lit(None) if c in numbers else q(c)).cast("string").alias("text"))
+        for c in columns])).alias("e")).select("e.*", F.lit(side).alias("side"))
+        for df, side in ((train, "train"), (test, "test"))]
+    return sides[0].unionByName(sides[1]).groupBy("column_name", "is_number", "number", "text").agg(
+        *[F.count_if(F.col("side") == side).alias(side) for side in ("train", "test")]) \
+        .repartitionByRange("column_name", "number", "text").withColumn("part", F.spark_partition_id())
+
+
+def drift(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Missing shares, distance and unseen values per column, from stored value counts.
+
+    The distance of number columns is the greatest difference of the two cumulative
+    distributions, that of text columns half the summed difference of the shares.
+    Running sums are taken per value range and offset by the ranges before, so no
+    column is sorted in one task.
+    """
+    sides, known = ("train", "test"), F.coalesce("text", F.col("number").cast("string")).isNotNull()
+    totals = counts.groupBy(*groups).agg(
+        *[F.sum(side).alias(f"{side}_rows") for side in sides],
+        *[F.sum(F.when(known, F.col(side)).otherwise(0)).alias(f"{side}_known") for side in sides])
+    before = Window.partitionBy(*groups).orderBy("part")
+    ranges = counts.filter(known).groupBy(*groups, "part").agg(*[F.sum(s).alias(f"_{s}") for s in sides]) \
+        .select(*groups, "part", *[(F.sum(f"_{s}").over(before) - F.col(f"_{s}")).alias(f"{s}_before")
+                                   for s in sides])
+    upto = Window.partitionBy(*groups, "part").orderBy("number").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    share = {s: F.try_divide(F.col(s), F.col(f"{s}_known")) for s in sides}
+    reached = {s: F.try_divide(F.col(f"{s}_before") + F.col(f"{s}_upto"), F.col(f"{s}_known")) for s in sides}
+    distances = counts.filter(known).join(ranges, [*groups, "part"]) \
+        .withColumns({f"{s}_upto": F.sum(s).over(upto) for s in sides}).join(totals, groups) \
+        .groupBy(*groups).agg(
+            F.when(F.first("is_number"), F.max(F.abs(reached["train"] - reached["test"])))
+            .otherwise(F.sum(F.abs(share["train"] - share["test"])) / 2).alias("drift"),
+            F.sum(F.when(F.col("train") == 0, F.col("test")).otherwise(0)).alias("unseen"))
+    missing = [F.try_divide(100.0 * (F.col(f"{s}_rows") - F.col(f"{s}_known")), F.col(f"{s}_rows"))
+               .alias(f"{s}_missing") for s in sides]
+    return totals.join(distances, groups, "left").select(
+        *groups, *missing, F.when(F.col("drift") > 1, 1.0).otherwise(F.col("drift")).alias("drift"),
+        F.coalesce("unseen", F.lit(0)).cast("long").alias("unseen"))

@@ -17,7 +17,7 @@ from featurekit.operators import profile as P
 from featurekit.operators import sampling
 from featurekit.session import job_folder
 from featurekit.sources import files
-from featurekit.sources.tables import read_table, table_path
+from featurekit.sources.tables import SCHEMAS, read_table, table_path
 
 LABEL = "scalar_coupling_constant"
 PAIR_COLUMNS = ["id", "molecule_name", "atom_index_0", "atom_index_1", "type"]
@@ -63,6 +63,15 @@ def pairs(spark: SparkSession, data_dir: str, splits=("train", "test"),
     return df.dropDuplicates(["id"])
 
 
+def load_pair_files(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
+    """Coupling pairs of two CSV file sets, with narrow types and molecules as whole numbers."""
+    parts = [files.read_csv_typed(spark, path, SCHEMAS["coupling_train"]).withColumn("split", F.lit(split))
+             for split, path in (("train", train_path), ("test", test_path))]
+    return parts[0].unionByName(parts[1]).select(
+        "id", "split", S.strip_prefix_id("molecule_name", "molgen_").alias("molecule_index"),
+        "atom_index_0", "atom_index_1", "type", LABEL)
+
+
 # ---------------------------------------------------------------- neighbour features
 
 def _candidates(spark: SparkSession, data_dir: str, splits=("train", "test")) -> DataFrame:

@@ -8,6 +8,7 @@ set of statistics covers them, and split again before fitting.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,3 +81,16 @@ def tabular_holdout_split(spark: SparkSession, data_dir: str, seed: int = DEFAUL
                           "Id", 0.1, seed)
     return (houses.select(F.lit("house").alias("table_name"), "Id", "part")
             .unionByName(shops.select(F.lit("restaurant").alias("table_name"), "Id", "part")))
+
+
+def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where test data differ from training data, per shared column of the tabular tables."""
+    names = ("house", "passenger", "restaurant")
+    counts = []
+    for name in names:
+        train, test = (read_table(spark, data_dir, f"{name}_{side}") for side in ("train", "test"))
+        shared = [c for c in train.columns[1:] if c in test.columns]
+        counts.append(store(P.value_counts_by_side(train, test, shared), "/".join([
+            output_folder(spark, "train_test_drift", data_dir, f"{name}_train", f"{name}_test"), name]))
+            .withColumn("dataset", F.lit(name)))
+    return P.drift(reduce(DataFrame.unionByName, counts), ["dataset", "column_name"])

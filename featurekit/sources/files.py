@@ -43,8 +43,11 @@ def read_csv_inferred(spark: SparkSession, path: str, null_tokens: Sequence[str]
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A headered CSV with declared column types (bound by position, in header order)."""
-    return spark.read.option("header", True).schema(schema).csv(path)
+    """A headered CSV with declared types; columns are found by name, absent ones are NULL."""
+    text = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    return text.select(*[
+        (F.col(f"`{f.name}`") if f.name in text.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in schema.fields])
 
 
 def read_labeled_vectors(spark: SparkSession, path: str, scale: float = 1.0) -> DataFrame:

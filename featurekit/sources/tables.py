@@ -94,6 +94,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "passenger_test": _struct(("PassengerId", _L), *_PASSENGER_TAIL),
     "movie_ratings": _struct(("userId", _L), ("movieId", _L), ("rating", _D),
                              ("rated_at", T.TimestampNTZType())),
+    "similarity_requests": _struct(("request_id", _L), ("userId", _L), ("movieId", _L)),
     "digit_files": _struct(("file_id", _L), ("split", _S), ("kind", _S), ("file_name", _S),
                            ("content", T.BinaryType())),
 }
