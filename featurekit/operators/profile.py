@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featurekit.operators.relational import join_group_values
+
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
 
@@ -106,14 +108,15 @@ def equal_width_histogram(df: DataFrame, value: Column, bins: int,
     Bin b spans lo = min + (max - min) * b / bins to hi = min + (max - min) *
     (b + 1) / bins and holds lo <= v < hi; the last bin also holds max.  Empty
     bins are kept; if min = max, bin 0 holds every value.  The per-scope
-    bounds are one small aggregate joined back (broadcast at run time when
-    small), and counting is a map-side combined aggregate.
+    bounds are one small aggregate joined back to the distinct values, so
+    neither a common value nor a large scope lands on one task.
     """
     scopes = list(scopes)
     if not scopes:
         out = equal_width_histogram(df.withColumn("_all", F.lit(0)), value, bins, ["_all"])
         return out.drop("_all")
-    vals = df.select(*scopes, value.cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    vals = df.select(*scopes, value.cast("double").alias("_v")).filter(F.col("_v").isNotNull()) \
+        .groupBy(*scopes, "_v").agg(F.count(F.lit(1)).alias("_n"))
     bounds = vals.groupBy(*scopes).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"))
     nb = F.lit(bins)
 
@@ -124,12 +127,12 @@ def equal_width_histogram(df: DataFrame, value: Column, bins: int,
                    F.least(F.floor((F.col("_v") - F.col("_min")) * nb
                                    / (F.col("_max") - F.col("_min"))), F.lit(bins - 1))
                    ).otherwise(F.lit(0)).cast("int")
-    placed = vals.join(bounds, on=scopes, how="inner").withColumn("_g", guess)
+    placed = join_group_values(vals, bounds, scopes).withColumn("_g", guess)
     fixed = (F.when((F.col("_g") < bins - 1) & (F.col("_v") >= edge(F.col("_g") + 1)),
                     F.col("_g") + 1)
              .when((F.col("_g") > 0) & (F.col("_v") < edge(F.col("_g"))), F.col("_g") - 1)
              .otherwise(F.col("_g")))
-    counts = placed.groupBy(*scopes, fixed.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = placed.groupBy(*scopes, fixed.alias("bin")).agg(F.sum("_n").alias("count"))
     grid = bounds.select(*scopes, "_min", "_max",
                          F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     out = grid.join(counts, on=[*scopes, "bin"], how="left")

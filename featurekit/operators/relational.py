@@ -27,3 +27,15 @@ def ragged_union(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def join_group_values(rows: DataFrame, values: DataFrame, groups: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join one row of values per group to all rows of the group, however large it is.
+
+    The few value rows are repeated for every slice of a group, so that the rows of
+    one group meet them in as many tasks as there are shuffle partitions.
+    """
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*rows.columns), F.lit(slices)).cast("int"))
+    repeated = values.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    return sliced.join(repeated, [*groups, "_slice"], how).drop("_slice")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurekit.functions.scalars import stable_hash
+from featurekit.operators.relational import join_group_values
 
 BUCKET_BITS = 20
 _NUMERIC = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.FloatType, T.DoubleType)
@@ -59,14 +60,13 @@ def flag_smallest(df: DataFrame, order_col: str, tie_col: str, groups: Sequence[
                         "_k"))
     totals = cum.groupBy(*groups).agg(F.max("_k").alias("_kk"))
     edges = totals.join(boundary, on=groups, how="left")
-    joined = bucketed.join(edges, on=groups, how="left")
+    joined = join_group_values(bucketed, edges, groups, "left")
+    at_edge = F.coalesce(F.col("_b") == F.col("_edge"), F.lit(False))
     in_bucket = Window.partitionBy(*groups, "_b").orderBy(order_col, tie_col)
     rank = F.row_number().over(in_bucket)
-    selected = (F.when(F.col("_edge").isNull(), F.lit(False))
-                .when(F.col("_b") < F.col("_edge"), F.lit(True))
-                .when(F.col("_b") > F.col("_edge"), F.lit(False))
-                .otherwise(rank <= F.col("_kk") - F.col("_edge_before")))
-    return joined.withColumn(flag, selected).drop("_b", "_edge", "_edge_before", "_k", "_kk")
+    ranked = joined.filter(at_edge).withColumn(flag, rank <= F.col("_kk") - F.col("_edge_before"))
+    others = joined.filter(~at_edge).withColumn(flag, F.coalesce(F.col("_b") < F.col("_edge"), F.lit(False)))
+    return others.unionByName(ranked).drop("_b", "_edge", "_edge_before", "_k", "_kk")
 
 
 def holdout_split(df: DataFrame, key: str, share: float, seed: int,

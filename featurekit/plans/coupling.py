@@ -15,6 +15,7 @@ from featurekit.functions import scalars as S
 from featurekit.operators import geometry as G
 from featurekit.operators import profile as P
 from featurekit.operators import sampling
+from featurekit.operators.relational import join_group_values
 from featurekit.session import job_folder
 from featurekit.sources import files
 from featurekit.sources.tables import SCHEMAS, read_table, table_path
@@ -247,7 +248,7 @@ def coupling_type_mean_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline error per type: mean |constant - type mean| over labelled training pairs."""
     lab = labelled_pairs(spark, data_dir)
     means = lab.groupBy("type").agg(F.count(F.lit(1)).alias("rows"), F.avg(LABEL).alias("mean_label"))
-    dev = lab.join(means, "type").groupBy("type", "rows", "mean_label").agg(
+    dev = join_group_values(lab, means, ["type"]).groupBy("type", "rows", "mean_label").agg(
         F.avg(F.abs(F.col(LABEL) - F.col("mean_label"))).alias("mae"))
     return dev.select("type", "rows", "mean_label", "mae")
 
