@@ -11,8 +11,9 @@ short ones in it; equal windows have equal anchors. Neighbouring windows with on
 anchor form a passage. Anchors that occur once settle most of the corpus without
 a search, and passages that occur twice as a whole are settled by their hash. What
 is left are passages that share an anchor but differ somewhere; those of one
-anchor go to the same shard. A shard has a bounded size: the passages of a very
-common anchor are indexed in several shards and searched in all of them.
+anchor go to the same shard. The passages of a very common anchor are dealt into
+parts: each part is indexed by itself and searched for the passages of one part at
+a time, so a task never holds more than an index and the passages it looks up.
 
 Defined results: a null text is empty; repeated rows and repeats within a
 document count as other places; windows are judged on the input, not on what is
@@ -129,14 +130,14 @@ def _search_shard(table: pa.Table, window: int) -> pa.Table:
     data = [np.frombuffer(x, "<u8") for x in table["words"].to_pylist()]
     sizes = np.array([len(x) for x in data])
     words = np.unique(np.concatenate(data), return_inverse=True)[1] + 1
-    home, once = (table[c].to_numpy() for c in ("home", "once"))
+    home, sought = (table[c].to_numpy() for c in ("home", "sought"))
     starts = np.cumsum(sizes) - sizes
     # the index holds the passages at home here, each closed by a zero
     ends = np.repeat(home, sizes)
     text = np.insert(words[ends], np.cumsum(sizes[home]), 0)
-    index = FMIndex(text, window, int(words.max()) + 1) if home.any() else None
+    index = FMIndex(text, window, int(words.max()) + 1) if home.any() and sought.any() else None
     rows, places = [], []
-    for least, asked in ((2, once & home), (1, once & ~home)):
+    for least, asked in ((2, sought & home), (1, sought & ~home)):
         passage = np.repeat(np.flatnonzero(asked), (sizes - window + 1)[asked])
         if index is None or not len(passage):
             continue
@@ -189,6 +190,25 @@ def _passage_words(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame
     return docs.dropDuplicates(KEYS).join(wanted, KEYS).mapInArrow(read, schema)
 
 
+def _deal(words: DataFrame, n_shards: int) -> DataFrame:
+    """Passages with the groups (shard, part, sought_part) that index them (home) or look them up (sought).
+
+    A passage's own part is indexed once for each part that is looked up in it, and
+    a once-only passage is looked up in every part of its anchor.
+    """
+    own, other = F.pmod(F.xxhash64("passage"), "n_parts"), F.col("other")
+    copy = lambda part, sought_part, home, sought: F.struct(
+        part.alias("part"), sought_part.alias("sought_part"), home.alias("home"), sought.alias("sought"))
+    yes, no = F.lit(True), F.lit(False)
+    indexed = copy(F.col("own"), other, yes, F.col("once") & (other == F.col("own")))
+    looked_up = copy(other, F.col("own"), no, yes)
+    return words.withColumn("own", own) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_parts") - 1))) \
+        .withColumn("copy", F.explode(F.when(F.col("once") & (other != F.col("own")), F.array(indexed, looked_up))
+                                      .otherwise(F.array(indexed)))) \
+        .select(*KEYS, "start", "words", F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).alias("shard"), "copy.*")
+
+
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """Runs of windows that occur at least twice: key columns, start and n_windows.
 
@@ -212,11 +232,8 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
             "first.start", "first.n_windows", "anchor", "passage", "n_parts",
             (F.col("n") == 1).alias("once")).alias("wanted")) \
         .groupBy(*KEYS).agg(F.collect_list("wanted").alias("wanted"))
-    words = _passage_words(docs, wanted, window).withColumn(
-        "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_parts") - 1))).select(
-        *KEYS, "start", "once", "words", F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).alias("shard"), "part",
-        (F.col("part") == F.pmod(F.xxhash64("passage"), "n_parts")).alias("home"))
-    searched = words.groupBy("shard", "part").applyInArrow(
+    words = _deal(_passage_words(docs, wanted, window), n_shards)
+    searched = words.groupBy("shard", "part", "sought_part").applyInArrow(
         lambda table: _search_shard(table, window),
         "_row_id long, _row_text long, start long, n_windows long")
     return shared.filter("not differ").select(runs).union(whole.select(runs)).union(searched)

@@ -63,6 +63,20 @@ def test_repeated_passages_match_window_counts(spark, monkeypatch):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_passages_of_a_common_anchor_are_dealt_into_bounded_groups(spark):
+    n, n_parts = 400, 8
+    words = spark.range(n).selectExpr(
+        "id _row_id", "id _row_text", "0L start", "id passage", "7L anchor", f"{n_parts}L n_parts",
+        "id % 10 > 0 once", "binary('') words")
+    groups = {}
+    for r in repeats._deal(words, 1).collect():
+        groups.setdefault((r.shard, r.part, r.sought_part), []).append(r)
+    assert max(map(len, groups.values())) < 4 * n / n_parts
+    indexed = {k: {r._row_id for r in g if r.home} for k, g in groups.items()}
+    met = Counter((r._row_id, other) for k, g in groups.items() for r in g if r.sought for other in indexed[k])
+    assert met == Counter((i, other) for i in range(n) if i % 10 for other in range(n))
+
+
 def _edits(item, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
