@@ -84,11 +84,12 @@ class ItemSearch:
             for i, piece_end in found:
                 budget = self.items[i][2]
                 start = end + 1 - piece_end - budget
+                stop = start + len(self.items[i][1]) + 2 * budget
                 own = windows[i]
-                if own and start <= own[-1][1]:
-                    own[-1][1] = max(own[-1][1], start + len(self.items[i][1]) + 2 * budget)
-                else:
-                    own.append([start, start + len(self.items[i][1]) + 2 * budget])
+                while own and start <= own[-1][1]:  # a later piece may open before earlier windows
+                    a, b = own.pop()
+                    start, stop = min(a, start), max(b, stop)
+                own.append((start, stop))
         out = []
         for i, own in windows.items():
             _, item, budget = self.items[i]

@@ -108,3 +108,15 @@ def test_items_within_their_budget_are_found(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.benchmark_matches(
         spark.createDataFrame(docs, "doc_id long, text string"), none).count() == 0
+
+
+def test_edited_items_with_repeated_pieces_are_found():
+    rng = np.random.default_rng(6)
+    letters = rng.choice(list("abcdefghijklmnop"), 100)
+    letters[55:66] = letters[:11]  # of nine pieces, the first and the sixth are equal
+    item, changed = "".join(letters), letters.copy()
+    changed[[5, 16, 27, 38, 49]] = "z"
+    search = decontaminate.ItemSearch([(1, item)], 0.08)
+    text = "y" * 150 + "".join(changed) + "y" * 150
+    assert search.find(text) == [(0, 5)]
+    assert search.find(item[:11] + text) == [(0, 5)]
