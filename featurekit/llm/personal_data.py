@@ -18,6 +18,8 @@ overlap; spans of different kinds may.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,6 +92,14 @@ def _spans(found: Column, kind: str, rank: int) -> Column:
         (m["start"] + F.length(m["value"])).alias("end")))
 
 
+def _places(found: Column, seed: Callable[[Column], Column], by_pattern: bool) -> Column:
+    """Matches as places of the context graph; by_pattern: whether they are reported anyway."""
+    return F.transform(found, lambda m: F.struct(
+        m["start"].alias("start"), (m["start"] + F.length(m["value"])).alias("end"),
+        F.xxhash64(m["value"]).alias("instance"), _context(m["gap"]).alias("context"),
+        seed(m["value"]).alias("seed"), F.lit(by_pattern).alias("by_pattern")))
+
+
 def _context(gap: Column) -> Column:
     """The last words before an instance, without case, their digits as zeros."""
     return F.regexp_replace(F.lower(F.regexp_extract(gap, r"(?:\S++\s++){0,2}\S*+$", 0)), "[0-9]", "0")
@@ -125,18 +135,20 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, least_seeds: int = 5,
     found = source.select(
         "doc_id", text_hash().alias("text_hash"),
         *[_matches(F.col("text"), pattern, NEEDS[kind]).alias(kind) for kind, pattern in PATTERNS.items()],
-        _matches(F.col("text"), INSTANCE, "").alias("instances"))
-    base = F.concat(*[_spans(_valid(kind), kind, rank) for rank, kind in enumerate(PATTERNS)])
-    instances = F.transform("instances", lambda m: F.struct(
-        m["start"].alias("start"), (m["start"] + F.length(m["value"])).alias("end"),
-        F.xxhash64(m["value"]).alias("instance"), _context(m["gap"]).alias("context"),
-        (m["value"].rlike(KEY) | _is_card(m["value"])).alias("seed")))
+        _matches(F.col("text"), INSTANCE, "").alias("instances")) \
+        .withColumns({kind: _valid(kind) for kind in PATTERNS})
+    found = found.withColumn("base", F.concat(*[_spans(F.col(kind), kind, rank)
+                                                for rank, kind in enumerate(PATTERNS)]))
+    # where a pattern's match starts, its whole value is the instance
+    others = F.filter("instances", lambda m: ~F.array_contains(F.col("base")["start"], m["start"]))
+    places = F.concat(*[_places(F.col(kind), lambda value: F.lit(True), True) for kind in PATTERNS],
+                      _places(others, lambda value: value.rlike(KEY) | _is_card(value), False))
     rows = store(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text_hash",
-                              base.alias("base"), instances.alias("instances")), "personal-data")
+                              "base", places.alias("places")), "personal-data")
 
-    places = rows.filter(F.size("instances") > 0).select("row", F.inline("instances")).filter("context <> ''")
+    places = rows.filter(F.size("places") > 0).select("row", F.inline("places")).filter("context <> ''")
     graph = places.groupBy("context", "instance").agg(F.max("seed").alias("seed"))
-    learned = places.join(_learn_contexts(graph, rounds, least_seeds, confidence), "context") \
+    learned = places.filter("not by_pattern").join(_learn_contexts(graph, rounds, least_seeds, confidence), "context") \
         .groupBy("row").agg(F.collect_list(F.struct(
             "start", F.lit(len(PATTERNS)).alias("rank"), F.lit(LEARNED).alias("kind"), "end")).alias("more"))
     # what a pattern has found already isn't reported again
