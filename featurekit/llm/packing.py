@@ -123,12 +123,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = _Packer(capacity, TaskContext.get().partitionId() << 36)
         for batch in batches:
-            for at in range(0, len(batch), 512):
-                part = batch.slice(at, 512)
-                texts = part.column(1).to_pylist()
-                for doc_id, ids in zip(part.column(0).to_pylist(),
-                                       encoder(tokenizer_file).encode(texts)):
-                    packer.add(doc_id, ids + end)
+            texts = encoder(tokenizer_file).encode(batch.column(1))
+            for i, (doc_id, ids) in enumerate(zip(batch.column(0).to_pylist(), texts), 1):
+                packer.add(doc_id, ids + end)
+                if i % 512 and i < len(batch):
+                    continue
                 if packer.n_waiting >= window:
                     packer.pack(keep_short=True)
                     if packer.n_waiting >= window // 2:

@@ -6,10 +6,12 @@ and returns one row per document, page or piece.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekit.llm import decontaminate, packing, perplexity, quality, repeats, simhash, warc, wavelet
+from featurekit.llm import alignment, decontaminate, packing, perplexity, quality, repeats, simhash, warc, wavelet
 from featurekit.llm import license_scan as licenses
 from featurekit.llm import personal_data as private
 from featurekit.llm.encoding import default_tokenizer
@@ -108,3 +110,12 @@ def perplexity_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return perplexity.perplexity_verdicts(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", F.exp("log_perplexity").alias("perplexity"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token groups and links between a byte-level and a piece tokenizer, of every document."""
+    found = alignment.align_tokens(
+        _table(spark, data_dir, "documents"), default_tokenizer(),
+        os.path.join(os.path.dirname(default_tokenizer()), "piece_bpe_32k.model"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))

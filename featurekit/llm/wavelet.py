@@ -176,16 +176,14 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, end_id: int = 0,
                  "n_tokens": [len(ids)], "file": [file]})
 
         for batch in batches:
-            for at in range(0, len(batch), 512):
-                piece = batch.slice(at, 512)
-                for doc_id, ids in zip(piece.column(0).to_pylist(), encoder(tokenizer_file)
-                                       .encode(piece.column(1).to_pylist())):
-                    doc_ids.append(doc_id)
-                    texts_ids.append(ids + end)
-                    n += len(ids) // 4 + 1
-                    if n >= shard_tokens:
-                        yield shard()
-                        doc_ids, texts_ids, n, written = [], [], 0, written + n
+            for doc_id, ids in zip(batch.column(0).to_pylist(),
+                                   encoder(tokenizer_file).encode(batch.column(1))):
+                doc_ids.append(doc_id)
+                texts_ids.append(ids + end)
+                n += len(ids) // 4 + 1
+                if n >= shard_tokens:
+                    yield shard()
+                    doc_ids, texts_ids, n, written = [], [], 0, written + n
         if n:
             yield shard()
 

@@ -1,4 +1,7 @@
+from functools import lru_cache
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from featurekit.llm import packing, wavelet
@@ -10,19 +13,23 @@ ODD = [(3, "a  b\n\nc", "x"), (1, None, None), (2, "", None), (None, "no id", "y
        (4, "x" * 5000, None), (7, "word, word. " * 1500, None), (7, "word, word. " * 1500, None)]
 
 
-def _ids(text, end):
+@lru_cache
+def _tokenizer():
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
+    return Tokenizer.from_file(default_tokenizer())
+
+
+def _ids(text, end):
+    return [*_tokenizer().encode(text or "", add_special_tokens=False).ids, end]
 
 
 def test_chunks_give_the_tokenizers_own_ids():
     rng = np.random.default_rng(1)
-    parts = ["a", "the", " ", "  ", "\n", "\t", ".", ",", "'s", " \n", "\xa0", "é", "²", "!", "_", "\x1c", "中"]
+    parts = ["a", "the", " ", "  ", "\n", "\t", ".", ",", "'s", " \n", "\xa0", "é", "²", "!", "_", "\x1c", "中",
+             "<|endoftext|>", " \u2003", "\u3000"]
     texts = ["".join(rng.choice(parts, rng.integers(12))) for _ in range(3000)]
-    found = TokenEncoder(default_tokenizer()).encode(texts)
+    found = TokenEncoder(default_tokenizer()).encode(pa.array(texts))
     assert [np.frombuffer(x, "<u4").tolist() for x in found] == [_ids(t, 0)[:-1] for t in texts]
 
 
