@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekit.llm import alignment, decontaminate, packing, perplexity, quality, repeats, simhash, warc, wavelet
+from featurekit.llm import alignment, decontaminate, packing, perplexity, quality, repeats, search, simhash, \
+    warc, wavelet
 from featurekit.llm import license_scan as licenses
 from featurekit.llm import personal_data as private
 from featurekit.llm.encoding import default_tokenizer
@@ -119,3 +120,10 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
         os.path.join(os.path.dirname(default_tokenizer()), "piece_bpe_32k.model"))
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
                         F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for every benchmark item."""
+    items = _table(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    index = search.build_index(_table(spark, data_dir, "documents"))
+    return search.search(index, items, k=10).withColumnRenamed("query_id", "item_id")
