@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekit.llm import alignment, decontaminate, packing, perplexity, quality, repeats, search, simhash, \
-    warc, wavelet
+from featurekit.llm import alignment, decontaminate, neighbours, packing, perplexity, quality, repeats, \
+    search, simhash, warc, wavelet
 from featurekit.llm import license_scan as licenses
 from featurekit.llm import personal_data as private
 from featurekit.llm.encoding import default_tokenizer
@@ -127,3 +127,10 @@ def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
     items = _table(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
     index = search.build_index(_table(spark, data_dir, "documents"))
     return search.search(index, items, k=10).withColumnRenamed("query_id", "item_id")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    vectors = _table(spark, data_dir, "embeddings")
+    asked = vectors.filter("vec_id % 50 = 0").select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("vector"))
+    return neighbours.search_graph(neighbours.build_graph(vectors), asked)
