@@ -32,11 +32,11 @@ from pyspark.sql import functions as F
 from featurekit.llm.storage import store
 
 #: Neighbours a node keeps, near nodes that are compared at a centre, and nodes in a first group.
-DEGREE, AROUND, GROUP = 16, 28, 256
+DEGREE, AROUND, GROUP = 20, 32, 2048
 #: Groupings by planes that the graph starts from, and the share of changed neighbours that ends the rounds.
-PLANE_GROUPINGS, CHANGED, MAX_ROUNDS = 3, 0.01, 12
+PLANE_GROUPINGS, CHANGED, MAX_ROUNDS = 6, 0.05, 12
 #: Nodes that a search keeps for a query, opens in one step, and where it starts besides its own node.
-KEPT, OPENED, ENTRIES = 32, 6, 8
+KEPT, OPENED, ENTRIES = 256, 32, 8
 
 
 class Graph(NamedTuple):
