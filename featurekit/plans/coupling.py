@@ -100,21 +100,25 @@ def nearest_atoms_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
         "x", "y", "z", "dist_center")
 
 
-def neighbor_features(spark: SparkSession, data_dir: str, splits=("train", "test")) -> DataFrame:
-    """Wide neighbour features of every pair, all coupling types in one pass.
+def features_of(p: DataFrame, a: DataFrame) -> DataFrame:
+    """Wide neighbour features of pairs p among the atoms a (see ``pairs`` and ``atoms``).
 
     Slots 0 and 1 are the endpoints; slots 2 .. width-1 hold the other atoms
     of the molecule by distance to the endpoints' midpoint.  Pairs whose
     molecule lacks an endpoint or any third atom have no row.
     """
-    p = pairs(spark, data_dir, splits, partitioned=True)
-    a = atoms(spark, data_dir, partitioned=True).drop("symbol")
     wide = G.nearest_slots(p, a, S.lookup("type", S.TYPE_WIDTHS))
     width = F.col("width")
     return wide.select("id", "split", "type", *G.slot_kind_columns(width),
                        *G.slot_distance_columns(width), LABEL)
 
 
+def neighbor_features(spark: SparkSession, data_dir: str, splits=("train", "test")) -> DataFrame:
+    """Wide neighbour features of every pair, all coupling types in one pass."""
+    return features_of(pairs(spark, data_dir, splits, partitioned=True),
+                       atoms(spark, data_dir, partitioned=True).drop("symbol"))
+
+
 def pair_neighbor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbor_features(spark, data_dir)
 
