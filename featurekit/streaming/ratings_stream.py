@@ -32,16 +32,20 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def event_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Rating events as a stream from a folder of Parquet files (or one file)."""
-    reader = (spark.readStream.schema(SCHEMAS["movie_ratings"])
-              .option("maxFilesPerTrigger", files_per_batch))
+def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
+    """A table as a stream from a folder of Parquet files (or one file)."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if _is_dir(spark, path):
         return reader.parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
+def event_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+    """Rating events as a stream."""
+    return file_stream(spark, path, SCHEMAS["movie_ratings"], files_per_batch)
+
+
 def _batch_writer(table: str, build: Callable[[DataFrame], DataFrame]):
     def write(batch: DataFrame, batch_id: int) -> None:
         build(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
@@ -57,7 +61,7 @@ def run_to_end(stream: DataFrame, table: str, checkpoint: str,
     query.awaitTermination()
 
 
-def _parts(spark: SparkSession, table: str, schema: str) -> DataFrame:
+def read_parts(spark: SparkSession, table: str, schema: str) -> DataFrame:
     if not _is_dir(spark, table):
         return spark.createDataFrame([], schema + ", batch_id int")
     return spark.read.schema(schema + ", batch_id int").parquet(table)
@@ -86,7 +90,7 @@ def start_rating_matrix(spark: SparkSession, source: str, folder: str) -> None:
 
 
 def read_rating_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    parts = _parts(spark, f"{folder}/table", CELL_DELTA)
+    parts = read_parts(spark, f"{folder}/table", CELL_DELTA)
     return parts.groupBy("userId", "movieId").agg(
         F.sum("rating").alias("rating"), F.sum("events").cast("long").alias("events"))
 
@@ -124,7 +128,7 @@ def start_daily_ratings(spark: SparkSession, source: str, folder: str,
 
 
 def read_daily_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    parts = _parts(spark, f"{folder}/table", DAY_DELTA)
+    parts = read_parts(spark, f"{folder}/table", DAY_DELTA)
     agg = parts.groupBy("movieId", "day").agg(F.sum("events").alias("events"),
                                               F.sum("total").alias("total"))
     return agg.select("movieId", "day", F.col("events").cast("long").alias("events"),
@@ -161,7 +165,7 @@ def start_latest_ratings(spark: SparkSession, source: str, folder: str) -> None:
 
 
 def read_latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    parts = _parts(spark, f"{folder}/table", LATEST_DELTA)
+    parts = read_parts(spark, f"{folder}/table", LATEST_DELTA)
     best = F.max_by(F.struct("rating", "rated_at"), F.struct("rated_at", "rating"))
     agg = parts.groupBy("userId", "movieId").agg(best.alias("_b"))
     return agg.select("userId", "movieId", F.col("_b.rating").alias("rating"),
