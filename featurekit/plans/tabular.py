@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from featurekit.operators import profile as P
 from featurekit.session import job_folder
+from featurekit.sources import files
 from featurekit.sources.tables import read_table, table_path
 
 DEFAULT_SEED = 42
@@ -94,3 +95,27 @@ def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             output_folder(spark, "train_test_drift", data_dir, f"{name}_train", f"{name}_test"), name]))
             .withColumn("dataset", F.lit(name)))
     return P.drift(reduce(DataFrame.unionByName, counts), ["dataset", "column_name"])
+
+
+def load_untyped_files(spark: SparkSession, paths: dict[str, str], folder: str) -> DataFrame:
+    """Load CSV files without declared types, store each as a table, and describe what was found.
+
+    paths maps table names to files; tables are written below folder. One row per table and
+    column: its type, missing and distinct values, and the mean of numbers.
+    """
+    found = []
+    for name, path in paths.items():
+        files.read_csv_inferred(spark, path, line_breaks=True).write.mode("overwrite").parquet(f"{folder}/{name}")
+        table = spark.read.parquet(f"{folder}/{name}")
+        cells = table.select(F.explode(F.array(*[F.struct(
+            F.lit(c).alias("column_name"), F.lit(kind).alias("data_type"), F.col(f"`{c}`").cast("string").alias("value"),
+            (F.lit(None) if kind == "string" else F.col(f"`{c}`")).cast("double").alias("number"))
+            for c, kind in table.dtypes])).alias("cell")).select("cell.*")
+        # equal values are counted first, so that a column's rows never meet in one task
+        found.append(cells.groupBy("column_name", "data_type", "value").agg(
+            F.count("*").alias("n"), F.first("number").alias("number")).select(F.lit(name).alias("table_name"), "*"))
+    number = F.col("number") * F.col("n")
+    return reduce(DataFrame.union, found).groupBy("table_name", "column_name", "data_type").agg(
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("missing"),
+        F.count("value").alias("distinct_values"),
+        F.try_divide(F.sum(number), F.sum(F.when(F.col("number").isNotNull(), F.col("n")))).alias("mean"))

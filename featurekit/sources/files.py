@@ -23,28 +23,43 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 # ---------------------------------------------------------------- CSV sources
 
-def read_csv_inferred(spark: SparkSession, path: str, null_tokens: Sequence[str] = ("", "NA"),
-                      keep_text: Sequence[str] = ()) -> DataFrame:
-    """A headered CSV with inferred types; any of ``null_tokens`` reads as missing.
+MISSING = ("", "NA", "NaN")
+_WHOLE = r"^[+-]?[0-9]+$"
+_DECIMAL = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity)$"
 
-    Spark's reader knows one null token, so columns are read as text, the
-    tokens nulled (except in ``keep_text`` columns, where e.g. 'NA' is a real
-    category), and then each column is cast to the type inference found.
+
+def _read_text(spark: SparkSession, path: str, line_breaks: bool) -> DataFrame:
+    """A headered CSV with every field as it is written."""
+    reader = spark.read.option("header", True).option("escape", '"').option("lineSep", "\n")
+    return reader.option("multiLine", line_breaks).csv(path)
+
+
+def read_csv_inferred(spark: SparkSession, path: str, missing: Sequence[str] = MISSING,
+                      line_breaks: bool = False) -> DataFrame:
+    """A headered CSV with the types that its fields have; the ``missing`` words read as NULL.
+
+    A column is bigint if all its fields are whole numbers of 64 bits, double if all are
+    decimal numbers or if it has none, and otherwise string, unchanged. One aggregate over
+    the file finds this for all columns, so a single late text field counts as well.
+    Fields may hold line breaks if ``line_breaks`` is on; a file is then read by one task.
     """
-    text = spark.read.option("header", True).csv(path)
-    typed = spark.read.option("header", True).option("inferSchema", True).csv(path)
-    out = []
-    for field in typed.schema.fields:
-        c = F.col(f"`{field.name}`")
-        cleaned = c if field.name in keep_text else F.when(~F.trim(c).isin(list(null_tokens)), c)
-        out.append(cleaned.try_cast(field.dataType).alias(field.name)
-                   if not isinstance(field.dataType, T.StringType) else cleaned.alias(field.name))
-    return text.select(*out)
-
-
-def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    text = _read_text(spark, path, line_breaks)
+    fields = {c: F.when(~F.col(f"`{c}`").isin(list(missing)), F.col(f"`{c}`")) for c in text.columns}
+    all_true = lambda test: F.coalesce(F.bool_and(test), F.lit(True))
+    # fields that are missing give NULL, which the aggregates leave out
+    found = text.agg(
+        F.array(*[F.count(v) > 0 for v in fields.values()]).alias("any"),
+        F.array(*[all_true(v.rlike(_WHOLE) & (v.isNull() | v.try_cast("bigint").isNotNull()))
+                  for v in fields.values()]).alias("whole"),
+        F.array(*[all_true(v.rlike(_DECIMAL)) for v in fields.values()]).alias("decimal")).first()
+    kinds = ["bigint" if some and whole else "double" if decimal else "string"
+             for some, whole, decimal in zip(found["any"], found["whole"], found["decimal"])]
+    return text.select(*[v.cast(kind).alias(c) for (c, v), kind in zip(fields.items(), kinds)])
+
+
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = False) -> DataFrame:
     """A headered CSV with declared types; columns are found by name, absent ones are NULL."""
-    text = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    text = _read_text(spark, path, line_breaks)
     return text.select(*[
         (F.col(f"`{f.name}`") if f.name in text.columns else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in schema.fields])
