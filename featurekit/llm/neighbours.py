@@ -112,7 +112,8 @@ def _first_links(nodes: DataFrame, n: int, seed: int) -> DataFrame:
                      pa.array(side.astype(np.int64))], names=["node", "unit", "grouping", "side"])
 
     dealt = nodes.select("node", "unit").mapInArrow(sides, "node long, unit binary, grouping int, side long") \
-        .unionByName(nodes.select("node", "unit", F.lit(PLANE_GROUPINGS).alias("grouping"), F.lit(0).alias("side")))
+        .unionByName(nodes.select("node", "unit", F.lit(PLANE_GROUPINGS).alias("grouping"), F.pmod(
+            F.xxhash64("node", F.lit(seed + 1)), F.lit(max(1, -(-n // GROUP)))).alias("side")))
     # a side with many nodes is dealt into several groups
     sizes = dealt.groupBy("grouping", "side").agg(F.ceil(F.count("*") / GROUP).alias("groups"))
     dealt = dealt.join(sizes, ["grouping", "side"]).withColumn(
