@@ -86,12 +86,11 @@ def exact_sample(df: DataFrame, key: str, seed: int, size=None, fraction: float
                  ) -> DataFrame:
     """A uniform sample without replacement of exactly ``size`` rows (or all),
     or of exactly ``round(fraction * n)`` rows; one row per distinct ``key``."""
-    hashed = with_hash(df, key, seed).withColumn("_all", F.lit(0))
-    if size is not None:
-        quota = (lambda n: F.least(n, F.lit(size)))
-    else:
-        quota = (lambda n: F.round(F.lit(fraction) * n, 0))
-    flagged = flag_smallest(hashed, "_h", key, ["_all"], quota)
+    hashed = with_hash(df, key, seed)
+    if size is not None:  # every task keeps its smallest hashes only
+        return hashed.orderBy("_h", key).limit(size).drop("_h")
+    flagged = flag_smallest(hashed.withColumn("_all", F.lit(0)), "_h", key, ["_all"],
+                            lambda n: F.round(F.lit(fraction) * n, 0))
     return flagged.filter("_selected").drop("_selected", "_h", "_all")
 
 
