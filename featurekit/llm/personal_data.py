@@ -18,9 +18,7 @@ overlap; spans of different kinds may.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurekit.llm.rows import KEYS, keyed_documents, keyed_results, text_hash
@@ -64,40 +62,41 @@ VALID = {
 }
 
 
-def _matches(text: Column, pattern: str, needs: str) -> Column:
-    """All matches in order: where each starts, its string, and the text between it and the last."""
+def _matches(text: Column, pattern: str, needs: str, rank: int) -> Column:
+    """All matches in order, each with what stands between it and the one before."""
     found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    pairs = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda value, gap: F.struct(
-        value.alias("value"), gap.alias("gap")))
-    empty = F.array().cast("array<struct<start: int, value: string, gap: string>>")
-    placed = F.aggregate(
-        pairs, F.struct(F.lit(0).alias("end"), empty.alias("done")),
-        lambda state, pair: F.struct(
-            (state["end"] + F.length(pair["gap"]) + F.length(pair["value"])).alias("end"),
-            F.concat(state["done"], F.array(F.struct(
-                (state["end"] + F.length(pair["gap"])).alias("start"), pair["value"].alias("value"),
-                F.right(pair["gap"], F.lit(48)).alias("gap")))).alias("done")),
-        lambda state: state["done"])
-    return F.when(text.contains(needs) & text.rlike(pattern), placed).otherwise(empty)
-
-
-def _valid(kind: str) -> Column:
-    """The matches of a kind that count."""
-    return F.filter(kind, lambda m: VALID[kind](m["value"]))
+    matches = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda value, gap: F.struct(
+        F.lit(rank).alias("rank"), value.alias("value"), F.length(gap).alias("skipped"),
+        F.right(gap, F.lit(48)).alias("gap")))
+    return F.when(text.contains(needs) & text.rlike(pattern), matches).otherwise(F.array())
 
 
-def _spans(found: Column, kind: str, rank: int) -> Column:
-    return F.transform(found, lambda m: F.struct(
-        m["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
-        (m["start"] + F.length(m["value"])).alias("end")))
+def _places(rows: DataFrame) -> DataFrame:
+    """One row per match that counts: its place, instance and context.
 
-
-def _places(found: Column, seed: Callable[[Column], Column], by_pattern: bool) -> Column:
-    """Matches as places of the context graph; by_pattern: whether they are reported anyway."""
-    return F.transform(found, lambda m: F.struct(
-        m["start"].alias("start"), (m["start"] + F.length(m["value"])).alias("end"),
-        F.xxhash64(m["value"]).alias("instance"), _context(m["gap"]).alias("context"),
-        seed(m["value"]).alias("seed"), F.lit(by_pattern).alias("by_pattern")))
+    by_pattern: found by one of PATTERNS, so reported anyway; covered: overlaps such a
+    match. Sums and extremes run along each text, so the time is linear in its matches.
+    """
+    value, rank, of_text = F.col("value"), F.col("rank"), Window.partitionBy("row")
+    valid = F.lit(True)
+    for i, kind in enumerate(PATTERNS):
+        valid = F.when(rank == i, VALID[kind](value)).otherwise(valid)
+    placed = rows.select("row", F.posexplode("matches").alias("at", "match")).select("row", "at", "match.*") \
+        .withColumn("end", F.sum(F.col("skipped") + F.length(value)).over(
+            Window.partitionBy("row", "rank").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)).cast("int")) \
+        .withColumn("start", F.col("end") - F.length(value)) \
+        .filter(valid).withColumn("by_pattern", rank < len(PATTERNS))
+    upto = of_text.orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    onward = of_text.orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
+    base = lambda column: F.when(F.col("by_pattern"), F.col(column))
+    return placed.withColumns({"last_start": F.max(base("start")).over(upto), "last_end": F.max(base("end")).over(upto),
+                               "next_start": F.min(base("start")).over(onward)}) \
+        .filter(F.col("by_pattern") | ~F.col("start").eqNullSafe(F.col("last_start"))) \
+        .select("row", "start", "end", "rank", "by_pattern",
+                F.coalesce((F.col("last_end") > F.col("start")) | (F.col("next_start") < F.col("end")),
+                           F.lit(False)).alias("covered"),
+                F.xxhash64(value).alias("instance"), _context(F.col("gap")).alias("context"),
+                (F.col("by_pattern") | value.rlike(KEY) | _is_card(value)).alias("seed"))
 
 
 def _context(gap: Column) -> Column:
@@ -132,30 +131,26 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, least_seeds: int = 5,
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     source = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
-    found = source.select(
-        "doc_id", text_hash().alias("text_hash"),
-        *[_matches(F.col("text"), pattern, NEEDS[kind]).alias(kind) for kind, pattern in PATTERNS.items()],
-        _matches(F.col("text"), INSTANCE, "").alias("instances")) \
-        .withColumns({kind: _valid(kind) for kind in PATTERNS})
-    found = found.withColumn("base", F.concat(*[_spans(F.col(kind), kind, rank)
-                                                for rank, kind in enumerate(PATTERNS)]))
+    rows = store(source.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", text_hash().alias("text_hash"),
+        F.concat(*[_matches(F.col("text"), pattern, NEEDS[kind], rank)
+                   for rank, (kind, pattern) in enumerate(PATTERNS.items())],
+                 _matches(F.col("text"), INSTANCE, "", len(PATTERNS))).alias("matches")), "personal-data")
     # where a pattern's match starts, its whole value is the instance
-    others = F.filter("instances", lambda m: ~F.array_contains(F.col("base")["start"], m["start"]))
-    places = F.concat(*[_places(F.col(kind), lambda value: F.lit(True), True) for kind in PATTERNS],
-                      _places(others, lambda value: value.rlike(KEY) | _is_card(value), False))
-    rows = store(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text_hash",
-                              "base", places.alias("places")), "personal-data")
-
-    places = rows.filter(F.size("places") > 0).select("row", F.inline("places")).filter("context <> ''")
-    graph = places.groupBy("context", "instance").agg(F.max("seed").alias("seed"))
-    learned = places.filter("not by_pattern").join(_learn_contexts(graph, rounds, least_seeds, confidence), "context") \
-        .groupBy("row").agg(F.collect_list(F.struct(
-            "start", F.lit(len(PATTERNS)).alias("rank"), F.lit(LEARNED).alias("kind"), "end")).alias("more"))
+    places = store(_places(rows.filter(F.size("matches") > 0)), "personal-data-places")
+
+    told = places.filter("context <> ''")
+    graph = told.groupBy("context", "instance").agg(F.max("seed").alias("seed"))
     # what a pattern has found already isn't reported again
-    fresh = F.filter(F.coalesce("more", F.array()), lambda m: ~F.exists("base", lambda b: (
-        b["start"] < m["end"]) & (m["start"] < b["end"])))
-    return rows.join(learned, "row", "left").select(
-        "doc_id", "text_hash", F.array_sort(F.concat("base", fresh)).alias("spans"))
+    learned = told.filter("not by_pattern and not covered").join(
+        _learn_contexts(graph, rounds, least_seeds, confidence), "context")
+    kinds = F.array(*[F.lit(kind) for kind in [*PATTERNS, LEARNED]])
+    spans = places.filter("by_pattern").select("row", "start", "rank", "end") \
+        .unionByName(learned.select("row", "start", "rank", "end")) \
+        .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
+            "start", "rank", kinds[F.col("rank")].alias("kind"), "end"))).alias("spans"))
+    return rows.drop("matches").join(spans, "row", "left").select(
+        "doc_id", "text_hash", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def mask_personal_data(docs: DataFrame, found: DataFrame) -> DataFrame:
