@@ -11,6 +11,7 @@ response, the others are revisits that refer to it. Payloads shorter than a
 minimum are always stored.
 
 Defined results: a null html is an empty payload; a null url is an empty target;
+every record is dated with the time of archiving and has an id of its own, so
 repeated page ids stay separate records (a repeat of the response row is a
 response too); pages with a null id are stored as responses.
 """
@@ -18,7 +19,9 @@ response too); pages with a null id are stored as responses.
 from __future__ import annotations
 
 import struct
+import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import zstandard
@@ -57,19 +60,19 @@ def frame_places(bundle: bytes) -> list[tuple[int, int]]:
     return places
 
 
-def record_bytes(page: dict) -> bytes:
-    """One WARC record; a revisit has no payload of its own."""
+def record_bytes(page: dict, date: str) -> bytes:
+    """One WARC record with an id of its own; a revisit has no payload of its own."""
     revisit = page["refers_to"] is not None
     payload = b"" if revisit else page["payload"]
     url = "".join(c for c in page["url"] if c not in "\r\n")
     lines = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}",
-             f"WARC-Record-ID: <urn:page:{'' if page['page_id'] is None else page['page_id']}>",
-             f"WARC-Target-URI: {url}", "Content-Type: text/html; charset=utf-8",
+             f"WARC-Record-ID: <urn:uuid:{uuid.uuid4()}>", f"WARC-Date: {date}",
+             f"Page-ID: {'' if page['page_id'] is None else page['page_id']}", f"WARC-Target-URI: {url}", "Content-Type: text/html; charset=utf-8",
              f"WARC-Payload-Digest: sha256:{page['payload_digest']}",
              f"Payload-Length: {page['payload_bytes']}"]
     if revisit:
         lines += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                  f"WARC-Refers-To: <urn:page:{page['refers_to']}>"]
+                  f"Refers-To-Page: {page['refers_to']}"]
     lines.append(f"Content-Length: {len(payload)}")
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + payload + b"\r\n\r\n"
 
@@ -82,13 +85,12 @@ def parse_records(data: bytes) -> Iterator[dict]:
         lines = data[at:body - 4].decode().split("\r\n")
         fields = dict(line.split(": ", 1) for line in lines[1:])
         end = body + int(fields["Content-Length"])
-        page_id = fields["WARC-Record-ID"][10:-1]
+        page_id = fields["Page-ID"]
         yield {"page_id": int(page_id) if page_id else None, "record_type": fields["WARC-Type"],
                "url": fields["WARC-Target-URI"],
                "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
                "payload_bytes": int(fields["Payload-Length"]),
-               "refers_to": int(fields["WARC-Refers-To"][10:-1])
-               if "WARC-Refers-To" in fields else None,
+               "refers_to": int(fields["Refers-To-Page"]) if "Refers-To-Page" in fields else None,
                "payload": data[body:end] if fields["WARC-Type"] == "response" else None}
         at = end + 4
 
@@ -101,6 +103,7 @@ def write_bundles(pages: DataFrame, least_shared: int = 100, frame_size: int = 1
     its records reach frame_size bytes, a bundle at bundle_size compressed bytes.
     """
     folder = new_folder(pages.sparkSession, "warc-bundles")
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8")
     rows = pages.select(
         F.col("page_id").cast("long"), F.coalesce(F.col("url").cast("string"), F.lit("")).alias("url"),
@@ -145,7 +148,7 @@ def write_bundles(pages: DataFrame, least_shared: int = 100, frame_size: int = 1
         for batch in batches:
             for i in range(len(batch)):
                 page = batch.slice(i, 1).to_pylist()[0]
-                record = record_bytes(page)
+                record = record_bytes(page, date)
                 records.append((page["page_id"], record))
                 n_open += len(record)
                 if n_open >= frame_size:

@@ -22,6 +22,15 @@ def test_archived_pages_round_trip(spark):
         assert r.payload == (None if first else html[r.page_id].encode())
 
 
+def test_fields_that_the_format_requires():
+    page = dict(page_id=2, url="u2", payload=b"x", payload_digest="d", payload_bytes=1, refers_to=None)
+    heads = [warc.record_bytes(page, "2024-05-01T00:00:00Z").split(b"\r\n\r\n")[0].decode() for _ in range(2)]
+    fields = [dict(line.split(": ", 1) for line in head.split("\r\n")[1:]) for head in heads]
+    assert fields[0]["WARC-Date"] == "2024-05-01T00:00:00Z"
+    assert {"WARC-Type", "WARC-Record-ID", "Content-Length"} <= set(fields[0])
+    assert fields[0]["WARC-Record-ID"] != fields[1]["WARC-Record-ID"]
+
+
 def test_one_record_from_one_frame(spark):
     index = warc.write_bundles(spark.createDataFrame(PAGES, SCHEMA), frame_size=400)
     row = index.filter("page_id = 6").first()
