@@ -60,6 +60,50 @@ def dtype_profile(df: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 
+def exact_quartiles(df: DataFrame, groups: Sequence[str], value: Column) -> DataFrame:
+    """Interpolated quartiles q25, q50 and q75 of ``value`` per group, however large the group.
+
+    A bounded sketch gives a narrow range of values around each quartile, ten times
+    as wide as the sketch's error. Values outside the ranges are only counted, so
+    just some 0.6% of a large group are sorted to find the exact values; groups of
+    up to 10,000 values are sorted whole.
+    """
+    shares, accuracy = (0.25, 0.5, 0.75), 10_000
+    values = df.select(F.struct(*groups).alias("_group"), value.cast("double").alias("_v")) \
+        .filter(F.col("_v").isNotNull())
+    edges = [min(max(share + side * 10 / accuracy, 0.0), 1.0) for share in shares for side in (-1, 1)]
+    ranges = values.groupBy("_group").agg(
+        F.percentile_approx("_v", edges, accuracy).alias("_edges"), (F.count("*") <= accuracy).alias("_small"))
+    edge, v = F.col("_edges"), F.col("_v")
+    # a value between two ranges counts at the end of the range below it
+    seat = F.when(F.col("_small"), v).when(v < edge[0], edge[0]).when(v <= edge[1], v)
+    for i in (2, 4):
+        seat = seat.when(v < edge[i], edge[i - 1]).when(v <= edge[i + 1], v)
+    counts = join_group_values(values, ranges, ["_group"]).groupBy("_group", seat.otherwise(edge[5]).alias("_v")) \
+        .agg(F.count("*").alias("_n"))
+    within = Window.partitionBy("_group")
+    upto = counts.withColumns({
+        "_upto": F.sum("_n").over(within.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)),
+        "_all": F.sum("_n").over(within)})
+    place = {share: (F.col("_all") - 1) * share for share in shares}
+    at = lambda position: F.min(F.when(F.col("_upto") > position, v))
+    found = upto.groupBy("_group").agg(
+        F.first("_all").alias("_all"),
+        *[at(F.floor(place[s])).alias(f"_low{i}") for i, s in enumerate(shares)],
+        *[at(F.ceil(place[s])).alias(f"_high{i}") for i, s in enumerate(shares)])
+    return found.select("_group.*", *[
+        F.when(F.col(f"_low{i}") == F.col(f"_high{i}"), F.col(f"_low{i}")).otherwise(
+            (F.floor(place[s]) + 1 - place[s]) * F.col(f"_low{i}")
+            + (place[s] - F.floor(place[s])) * F.col(f"_high{i}")).alias(f"q{int(s * 100)}")
+        for i, s in enumerate(shares)])
+
+
+def join_quartiles(summary: DataFrame, quartiles: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Attach exact_quartiles to one row per group; groups without values get NULL."""
+    same = [F.col(f"s.{g}").eqNullSafe(F.col(f"q.{g}")) for g in groups]
+    return summary.alias("s").join(quartiles.alias("q"), same, "left").select("s.*", "q.q25", "q.q50", "q.q75")
+
+
 def describe_numeric(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per column.
 
@@ -71,34 +115,31 @@ def describe_numeric(df: DataFrame, table_name: str, columns: Sequence[str]) ->
         v = q(c).cast("double")
         aggs += [F.count(v).alias(f"_n{i}"), F.avg(v).alias(f"_a{i}"),
                  F.stddev_samp(v).alias(f"_s{i}"), F.min(v).alias(f"_lo{i}"),
-                 F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"_q{i}"),
                  F.max(v).alias(f"_hi{i}")]
     wide = df.agg(*aggs)
     entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("count"),
                         F.col(f"_a{i}").alias("mean"), F.col(f"_s{i}").alias("std"),
-                        F.col(f"_lo{i}").alias("min"), F.col(f"_q{i}").alias("qs"),
-                        F.col(f"_hi{i}").alias("max"))
+                        F.col(f"_lo{i}").alias("min"), F.col(f"_hi{i}").alias("max"))
                for i, c in enumerate(columns)]
     e = wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    return e.select(
+    long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), q(c).cast("double").alias("v"))
+                                         for c in columns])).alias("e")).select("e.*")
+    return e.join(exact_quartiles(long, ["column_name"], F.col("v")), "column_name", "left").select(
         F.lit(table_name).alias("table_name"), "column_name",
         F.col("count").cast("long").alias("count"), "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
-        F.col("qs")[0].alias("q25"), F.col("qs")[1].alias("q50"), F.col("qs")[2].alias("q75"),
-        "max")
+        "q25", "q50", "q75", "max")
 
 
 def grouped_summary(df: DataFrame, groups: Sequence[str], value: Column) -> DataFrame:
     """Per group: count, mean, sample std, min, interpolated quartiles, max of ``value``."""
     v = value.cast("double")
-    qs = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     out = df.groupBy(*groups).agg(
         F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("_std"),
-        F.min(v).alias("min"), qs.alias("_qs"), F.max(v).alias("max"))
-    return out.select(*groups, "count", "mean",
-                      F.when(F.col("count") >= 2, F.col("_std")).alias("std"), "min",
-                      F.col("_qs")[0].alias("q25"), F.col("_qs")[1].alias("q50"),
-                      F.col("_qs")[2].alias("q75"), "max")
+        F.min(v).alias("min"), F.max(v).alias("max"))
+    return join_quartiles(out, exact_quartiles(df, groups, value), groups).select(
+        *groups, "count", "mean", F.when(F.col("count") >= 2, F.col("_std")).alias("std"),
+        "min", "q25", "q50", "q75", "max")
 
 
 def equal_width_histogram(df: DataFrame, value: Column, bins: int,
