@@ -6,7 +6,6 @@ code generation; none of them is a Python UDF.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -106,12 +105,3 @@ def family_size(siblings: str | Column, parents: str | Column) -> Column:
 def ceil_share(share: float, n: Column) -> Column:
     """``ceil(share * n)`` computed without binary rounding surprises."""
     return F.ceil(F.round(F.lit(share) * n, 9)).cast("long")
-
-
-def round_half_even_share(share: float, n: Column) -> Column:
-    return F.bround(F.lit(share) * n, 0).cast("long")
-
-
-def is_finite(c: str | Column) -> Column:
-    v = col_of(c)
-    return v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(math.inf))

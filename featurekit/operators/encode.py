@@ -21,10 +21,6 @@ from featurekit.operators.profile import q
 MAX_CATEGORIES = 20000
 
 
-def fill_constant(df: DataFrame, value, columns: Sequence[str]) -> DataFrame:
-    return df.withColumns({c: F.coalesce(q(c), F.lit(value)) for c in columns})
-
-
 def impute_mean(df: DataFrame, columns: Sequence[str], stats_from: DataFrame | None = None
                 ) -> DataFrame:
     """Replace NULLs by the column mean of ``stats_from`` (default: ``df`` itself).

@@ -78,17 +78,6 @@ def rank_candidates(candidates: DataFrame, width: Column, group: str = "molecule
             .withColumn("slot", (F.col("_rn") + 1).cast("int")).drop("_rn"))
 
 
-def widen_slots(ranked: DataFrame, keys: list[str], max_slots: int = MAX_SLOTS) -> DataFrame:
-    """One row per pair with ``atom_k, x_k, y_k, z_k`` for slots 2 .. max_slots-1."""
-    aggs = []
-    for k in range(2, max_slots):
-        at = F.col("slot") == k
-        aggs.append(F.max(F.when(at, F.col("atom"))).alias(f"atom_{k}"))
-        for a in "xyz":
-            aggs.append(F.max(F.when(at, F.col(a))).alias(f"{a}_{k}"))
-    return ranked.groupBy(*keys).agg(*aggs)
-
-
 def nearest_slots(pairs: DataFrame, points: DataFrame, width: Column,
                   group: str = "molecule_name", idx0: str = "atom_index_0",
                   idx1: str = "atom_index_1", max_slots: int = MAX_SLOTS) -> DataFrame:

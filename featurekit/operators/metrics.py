@@ -19,18 +19,6 @@ def r2_score(df: DataFrame, label: str = "label", prediction: str = "prediction"
         F.col("_ssres"), F.col("_var") * F.col("_n"))).alias("r2"))
 
 
-def mean_absolute_error(df: DataFrame, label: str = "label", prediction: str = "prediction",
-                        groups: Sequence[str] = ()) -> DataFrame:
-    y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
-    return df.groupBy(*groups).agg(F.avg(F.abs(y - p)).alias("mae"))
-
-
-def mean_squared_error(df: DataFrame, label: str = "label", prediction: str = "prediction",
-                       groups: Sequence[str] = ()) -> DataFrame:
-    y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
-    return df.groupBy(*groups).agg(F.avg((y - p) * (y - p)).alias("mse"))
-
-
 def accuracy(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     return df.agg(F.avg((F.col(label) == F.col(prediction)).cast("double")).alias("accuracy"))
 

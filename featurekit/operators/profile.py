@@ -53,13 +53,6 @@ def missing_profile(df: DataFrame, table_name: str, with_types: bool = False) ->
     return out if with_types else out.drop("data_type")
 
 
-def dtype_profile(df: DataFrame) -> DataFrame:
-    """The table's columns and Spark types, in order; costs no job."""
-    spark = df.sparkSession
-    rows = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
-    return spark.createDataFrame(rows, "position int, column_name string, data_type string")
-
-
 def exact_quartiles(df: DataFrame, groups: Sequence[str], value: Column) -> DataFrame:
     """Interpolated quartiles q25, q50 and q75 of ``value`` per group, however large the group.
 
@@ -217,10 +210,6 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return upper.unionByName(lower)
 
 
-def distinct_with_counts(df: DataFrame, col: str) -> DataFrame:
-    return df.groupBy(col).agg(F.count(F.lit(1)).alias("count"))
-
-
 def value_counts_by_side(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How many training and test rows hold each value of each column, NULL included.
 

@@ -21,14 +21,6 @@ def update_from(template: DataFrame, updates: DataFrame, key: str, value: str) -
         template.schema[value].dataType)).drop("_new").select(*template.columns)
 
 
-def ragged_union(frames: Sequence[DataFrame]) -> DataFrame:
-    """Stack tables of different widths by column name; absent columns are NULL."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def join_group_values(rows: DataFrame, values: DataFrame, groups: Sequence[str], how: str = "inner") -> DataFrame:
     """Join one row of values per group to all rows of the group, however large it is.
 

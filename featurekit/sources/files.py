@@ -103,14 +103,6 @@ def write_numeric_text(df: DataFrame, path: str, columns: Sequence[str],
     out.select(line.alias("value")).write.mode("overwrite").text(path)
 
 
-def write_labeled_vectors(df: DataFrame, path: str, label: str, values: str,
-                          line_sep: str = "\r\n") -> None:
-    """``label,v1,...,vn`` lines (the inverse of ``read_labeled_vectors``)."""
-    line = F.concat_ws(",", F.col(label).cast("string"),
-                       F.array_join(F.col(values).cast("array<string>"), ","))
-    df.select(line.alias("value")).write.mode("overwrite").option("lineSep", line_sep).text(path)
-
-
 # ---------------------------------------------------------------- tables per group
 
 def stored_groups(spark: SparkSession, root: str, column: str) -> set[str]:
@@ -148,12 +140,6 @@ def store_per_group(df: DataFrame, root: str, column: str, groups: Iterable[str]
     return written
 
 
-def load_group(spark: SparkSession, root: str, column: str, value: str,
-               schema: T.StructType) -> DataFrame:
-    """Reload one group from storage (a partition-pruned read)."""
-    return read_groups(spark, root, column, schema).filter(F.col(column) == F.lit(value))
-
-
 def read_groups(spark: SparkSession, root: str, column: str, schema: T.StructType) -> DataFrame:
     """All stored groups; the group column comes back as text from the folder names."""
     stored = T.StructType([f for f in schema.fields if f.name != column]
