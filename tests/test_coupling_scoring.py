@@ -1,5 +1,7 @@
 """Stream scoring with stored models, and the sums behind feature importance."""
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +54,20 @@ def test_held_out_pairs_are_predicted_better_than_by_their_types_mean(spark, tab
     assert row.model < row["mean"]
 
 
+def test_types_are_fitted_side_by_side(spark, scratch, monkeypatch):
+    columns = {c: F.col("id").cast("double") for c in CM.type_feature_columns(10)}
+    rows = spark.range(40).withColumns({**columns, "type": F.lit("1JHC"), C.LABEL: F.col("id").cast("double")})
+    both, fit = threading.Barrier(2, timeout=60), S.per_type_forest
+
+    def fit_together(part):
+        both.wait()  # fails unless the type's forest and that over all types are under way at once
+        return fit(part, trees=1)
+
+    monkeypatch.setattr(S, "per_type_forest", fit_together)
+    S.fit_type_models(rows, scratch)
+    assert set(S.load_type_models(spark, scratch)) == {"1JHC", S.ANY_TYPE}
+
+
 def test_importance_is_the_error_that_splits_remove(spark, scratch):
     # the label depends mostly on the first feature, a little on the second; the last one never changes
     rows = spark.range(400).selectExpr("cast(id % 20 as double) a", "cast(id % 7 as double) b", "1.0D c",
