@@ -56,6 +56,20 @@ def test_grown_forest_is_cut_back_by_rows_and_depth(spark):
     assert predicted > 140
 
 
+def test_forest_grown_a_few_trees_at_a_time(spark, monkeypatch):
+    fitted = []
+    fit = RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, rows: fitted.append(self.getNumTrees()) or fit(self, rows))
+    rows = _folded(spark).cache()
+    forest = models.grow_forest(rows, 25)
+    assert sum(fitted) == len(forest.roots) == 25 and max(fitted) <= 10
+    assert (forest.rows[forest.roots] > 0).all() and (np.diff(forest.roots) > 0).all()
+    inner = forest.feature >= 0
+    below = forest.rows[forest.left[inner]] + forest.rows[forest.right[inner]]
+    assert (below == forest.rows[inner]).all()
+    assert forest.transform(rows, 2, 30).filter("prediction = label").count() > 140
+
+
 def test_linear_grid_matches_single_fits(spark):
     rows = _folded(spark).cache()
     found = models.elastic_net_grid(rows, [0.01, 10.0], [0.5]).collect()
