@@ -19,11 +19,21 @@ PAIRS = [
 ]
 
 
+def _tables(spark):
+    return (spark.createDataFrame(PAIRS, "id long, molecule_name string, atom_index_0 int, atom_index_1 int, w int"),
+            spark.createDataFrame(POINTS, "molecule_name string, atom_index int, atom int, x double, y double, z double"))
+
+
+def test_nearest_points_are_ranked_without_listing_all(spark):
+    pairs, points = _tables(spark)
+    near = G.nearest_points(pairs, points, F.least("w", F.lit(4)))  # width 4: two of three atoms have a slot
+    found = [(r.id, r.slot, r.atom_index, r.atom, r.dist_center) for r in near.orderBy("id", "slot").collect()]
+    assert found == [(1, 2, 2, 7, 2.0), (1, 3, 4, 8, 2.0)]
+    assert "Window" not in near._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_slots_order_ties_and_drops(spark):
-    points = spark.createDataFrame(
-        POINTS, "molecule_name string, atom_index int, atom int, x double, y double, z double")
-    pairs = spark.createDataFrame(
-        PAIRS, "id long, molecule_name string, atom_index_0 int, atom_index_1 int, w int")
+    pairs, points = _tables(spark)
     out = G.nearest_slots(pairs, points, F.col("w"))
     rows = out.collect()
     assert [r.id for r in rows] == [1]
