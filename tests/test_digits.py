@@ -3,8 +3,10 @@
 import gzip
 import os
 import struct
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 
 from featurekit.plans import digits
@@ -81,3 +83,13 @@ def test_text_round_trip(spark, scratch):
     back = digits.read_pixel_text(spark, path).collect()
     want = sorted((r.split, r.label, tuple(v / 256 for v in r.pixels)) for r in images.collect())
     assert sorted((r.split, r.label, tuple(r.pixels)) for r in back) == want
+
+
+def test_mapping_images_takes_little_more_than_its_result():
+    images = pd.Series(list(np.random.default_rng(2).random((4000, 784))))
+    features = digits.random_fourier_features(512, 0.01).func
+    tracemalloc.start()
+    found = features(images)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 4000 and peak < 1.5 * 4000 * 512 * 8
