@@ -76,6 +76,13 @@ def test_linear_grid_matches_single_fits(spark):
     assert [r.best for r in found] == [True, False] and abs(found[1].mean_r2) < 0.1 < found[0].mean_r2
 
 
+def test_first_rounds_are_those_of_a_shorter_fit(spark):
+    rows = _folded(spark).repartition(1).cache()
+    make = lambda n: models.boosted_regressor(n, 0.1, depth=2, row_share=0.8)
+    values = lambda model: [r.prediction for r in model.transform(rows).select("prediction").collect()]
+    assert np.allclose(values(models.first_rounds(make(6).fit(rows), 4)), values(make(4).fit(rows)))
+
+
 def test_constant_column_has_no_correlation(spark):
     rows = spark.createDataFrame([(0.1, float(i)) for i in range(98)], "a double, b double").repartition(2)
     found = {(r.col_a, r.col_b): r.r for r in correlation_pairs(rows, ["a", "b"]).collect()}
