@@ -76,6 +76,26 @@ def test_linear_grid_matches_single_fits(spark):
     assert [r.best for r in found] == [True, False] and abs(found[1].mean_r2) < 0.1 < found[0].mean_r2
 
 
+def test_linear_fit_from_sums_of_products_is_the_best_one(spark):
+    rng = np.random.default_rng(8)
+    x = rng.random((200, 6)) * [1, 1, 1, 100, 5000, 0] + [0, 0, 0, 2000, 0, 3]
+    x[:, 2] = x[:, 0] > 0.5
+    y = x[:, 0] - 2 * x[:, 1] + 0.01 * x[:, 3] + rng.normal(0, 0.1, 200)
+    rows = spark.createDataFrame([(i % 4, float(v), Vectors.dense(r)) for i, (v, r) in enumerate(zip(y, x))],
+                                 ["fold", "label", "features"]).repartition(3)
+    moments = models.fold_moments(rows)
+    assert sorted(moments) == [0, 1, 2, 3] and all(m[0, 0] == 50 for m in moments.values())
+    whole, centred = sum(moments.values()), x - x.mean(axis=0)
+    for alpha, ratio in ((0.001, 0.1), (0.05, 0.5), (1.0, 0.9), (0.02, 1.0)):
+        w = models.solve_elastic_net(whole, alpha, ratio)
+        pull = centred.T @ (y - y.mean() - centred @ w) / 200 - alpha * (1 - ratio) * w
+        assert np.allclose(pull[w != 0], alpha * ratio * np.sign(w[w != 0]), atol=1e-6)
+        assert (np.abs(pull[w == 0]) <= alpha * ratio + 1e-6).all()
+        errors = y - y.mean() - centred @ w
+        assert np.isclose(models.moments_r2(whole, w, (whole[0, -1] - whole[0, 1:-1] @ w) / 200),
+                          1 - (errors ** 2).sum() / ((y - y.mean()) ** 2).sum())
+
+
 def test_first_rounds_are_those_of_a_shorter_fit(spark):
     rows = _folded(spark).repartition(1).cache()
     make = lambda n: models.boosted_regressor(n, 0.1, depth=2, row_share=0.8)
