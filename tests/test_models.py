@@ -70,6 +70,21 @@ def test_forest_grown_a_few_trees_at_a_time(spark, monkeypatch):
     assert forest.transform(rows, 2, 30).filter("prediction = label").count() > 140
 
 
+def test_votes_of_a_few_trees_at_a_time_add_up(spark, monkeypatch):
+    held = []
+    grow = models.grow_trees
+    monkeypatch.setattr(models, "grow_trees", lambda *a, **b: (held.append(len(f.roots)) or f for f in grow(*a, **b)))
+    rows = _folded(spark).cache()
+    found = models.forest_classes(rows, rows, [4, 25], [2, 20], [3, 30])
+    assert held == [10, 10, 5]
+    forest = models.grow_forest(rows, 25)
+    for size, own in found.items():
+        own = own.collect()
+        x = np.stack([r.features.toArray() for r in own])
+        want = [votes[size - 1].argmax(axis=1) for s in (2, 20) for _, votes in forest.votes(x, s, [3, 30])]
+        assert np.array_equal(np.array([r.classes for r in own]).T, want)
+
+
 def test_linear_grid_matches_single_fits(spark):
     rows = _folded(spark).cache()
     found = models.elastic_net_grid(rows, [0.01, 10.0], [0.5]).collect()
