coupling_feature_correlations: sum up all column pairs per batch of rows

Symptom: The correlations took most of the job's CPU, and the cost rose with the number of column pairs for every row.
Evidence: Each training pair became 105 rows, one for each pair of columns, and the grouped sums over them ran twice, once for r(a, b) and once for r(b, a); on 270,000 training pairs the job used 4084 JVM CPU seconds a GB.
Fix: A batch of rows is now reduced to counts, means and centred sums for all column pairs with NumPy; only these are shuffled, joined around the common means and mirrored. Built-in aggregates were measured first: in a single pass they used four to five times the CPU.
Effect: at 1 GB of input CPU 766 -> 335 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 38 -> 17 s, peak JVM execution memory of a task 197 -> 197 MB; at 6 GB of input CPU 3995 -> 567 s, shuffle 0.53 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 186 -> 36 s, peak JVM execution memory of a task 889 -> 889 MB; with hot keys, at 1 GB of input CPU 736 -> 202 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 54 -> 9 s, peak JVM execution memory of a task 353 -> 353 MB.

@@ -6,8 +6,11 @@ combined map-side), then a reshape of the single result row into long form.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +19,8 @@ from featurekit.operators.relational import join_group_values
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
+PAIR_MOMENTS = pa.schema([(c, pa.int64()) for c in ("a", "b", "n")] + [(c, pa.float64()) for c in (
+    "x", "y", "sxx", "syy", "sxy", "x_low", "x_high", "y_low", "y_high")])
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -175,39 +180,60 @@ def equal_width_histogram(df: DataFrame, value: Column, bins: int,
                       F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
 
 
+def _pair_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and pair of columns, what the rows holding both say about the pair.
+
+    That is their number, both means, the centred sums of squares and products,
+    and both ranges. NaN counts as the greatest number, as in Spark.
+    """
+    for batch in batches:
+        known = [c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns]
+        values = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+        rows = []
+        for a, b in combinations_with_replacement(range(batch.num_columns), 2):
+            both = known[a] & known[b]
+            x, y = values[a][both], values[b][both]
+            row = {"a": a, "b": b, "n": len(x)}
+            if len(x):
+                dx, dy = x - x.mean(), y - y.mean()
+                row |= {"x": x.mean(), "y": y.mean(), "sxx": dx @ dx, "syy": dy @ dy, "sxy": dx @ dy,
+                        "x_low": np.fmin.reduce(x), "x_high": x.max(),
+                        "y_low": np.fmin.reduce(y), "y_high": y.max()}
+            rows.append(row)
+        if batch.num_rows:
+            yield pa.RecordBatch.from_pylist(rows, PAIR_MOMENTS)
+
+
 def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of columns over pairwise-complete rows.
 
-    Each row is unfolded into one entry per unordered column pair, and a
-    single grouped aggregate (combined map-side, so only one partial row per
-    pair and partition is shuffled) gives the complete-row count and the
-    centred sums of squares and products.  r is NULL below two rows or when
+    Each batch of rows is summed up for all column pairs at once, and only these
+    sums are shuffled. Batches are joined around the common means, so large
+    values with small differences lose no digits.  r is NULL below two rows or when
     either column is constant there.  The result is mirrored so that
     r(a, b) = r(b, a), and r(a, a) = 1 wherever it is defined.
     """
-    cols = list(columns)
-    entries = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                                    q(a).cast("double").alias("x"),
-                                    q(b).cast("double").alias("y")))
-    long = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    both = F.col("x").isNotNull() & F.col("y").isNotNull()
-    stats = long.groupBy("a", "b").agg(
-        F.count_if(both).alias("n"), F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
-        *[(F.min(F.when(both, F.col(c))) < F.max(F.when(both, F.col(c)))).alias(f"{c}_varies")
+    fields = ", ".join(f"{f.name} {'double' if f.type == pa.float64() else 'long'}" for f in PAIR_MOMENTS)
+    parts = df.select(*[q(c).cast("double").alias(f"_{i}") for i, c in enumerate(columns)]) \
+        .mapInArrow(_pair_moments, fields)
+    pair = Window.partitionBy("a", "b")
+    centred = parts.withColumns({
+        f"d{c}": F.col(c) - F.try_divide(F.sum(F.col("n") * F.col(c)).over(pair), F.sum("n").over(pair))
+        for c in ("x", "y")})
+    stats = centred.groupBy("a", "b").agg(
+        F.sum("n").alias("n"),
+        *[F.sum(F.col(f"s{c}{d}") + F.col("n") * F.col(f"d{c}") * F.col(f"d{d}")).alias(f"s{c}{d}")
+          for c, d in ("xx", "yy", "xy")],
+        *[(F.min(f"{c}_low") < F.max(f"{c}_high")).alias(f"{c}_varies")
           for c in ("x", "y")])  # rounding can leave a constant column a tiny sum of squares
     defined = F.col("x_varies") & F.col("y_varies") & (F.col("sxx") > 0) & (F.col("syy") > 0)
     raw = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
         F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
     r = F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-    upper = stats.select(F.col("a").alias("col_a"), F.col("b").alias("col_b"),
-                         F.col("n").cast("long").alias("rows"), r.alias("r"))
-    lower = upper.filter(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "rows", "r")
-    return upper.unionByName(lower)
+    name = lambda at: F.array(*[F.lit(c) for c in columns])[F.col(at)]
+    ways = [F.struct(name(at).alias("col_a"), name(to).alias("col_b")) for at, to in ("ab", "ba")]
+    return stats.select(F.explode(F.array_distinct(F.array(*ways))).alias("pair"), F.col("n").alias("rows"),
+                        r.alias("r")).select("pair.*", "rows", "r")
 
 
 def value_counts_by_side(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:

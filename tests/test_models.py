@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.linalg import Vectors
 
@@ -124,6 +125,26 @@ def test_constant_column_has_no_correlation(spark):
     assert found == {("a", "a"): None, ("a", "b"): None, ("b", "a"): None, ("b", "b"): 1.0}
 
 
+def test_correlations_sum_up_batches_and_leave_out_missing_values(spark):
+    nan = float("nan")
+    # made-up rows: a large offset, a column without values, NaN, and a name with a dot
+    rows = [(1.0, 1e9, None, nan, 5.0), (2.0, 1e9 + 1, None, 1.0, 5.0), (4.0, 1e9 + 3, None, nan, None),
+            (3.0, 1e9, None, 2.0, 5.0), (None, 1e9 + 7, None, 2.0, 7.0)]
+    names = ["a", "b.c", "none", "nan", "level"]
+    df = spark.createDataFrame(rows, ", ".join(f"`{c}` double" for c in names))
+    for parts in (1, 3):
+        result = correlation_pairs(df.repartition(parts), names)
+        found = {(r.col_a, r.col_b): (r.rows, r.r) for r in result.collect()}
+        assert len(found) == 25 and all(found[a, b] == found[b, a] for a, b in found)
+        assert found["a", "b.c"] == (4, pytest.approx(4 / 30 ** 0.5, abs=1e-12))
+        assert found["a", "none"] == found["none", "none"] == (0, None)
+        assert found["a", "nan"] == (4, 1.0) and found["a", "level"] == (3, None)
+    # rows aren't unfolded into one row per pair of columns before they are summed up
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 1 and plan.index("Generate explode") < plan.index("MapInArrow")
+    assert correlation_pairs(df.limit(0), names).collect() == []
+
+
 def test_city_area_and_density_become_features(spark):
     table = spark.createDataFrame([(1, "train", 0.5, Vectors.dense([3.0]))], ["Id", "split", "label", "features"])
     cities = spark.createDataFrame([(1, "train", "Town", 7.0, None)],
