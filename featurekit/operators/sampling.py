rating_matrix: share one exchange of the distinct ids when numbering them

Symptom: Numbering users and movies read and grouped all ids twice in one plan, once to rank them and once to count them per range.
Evidence: The two sides of the join had different filters, since only one of them got the join's own null check, so Spark could not reuse the exchange; on 6.6 million ratings the job read 62.9 million rows.
Fix: The null check now stands before the plan splits, so both sides are equal and Spark reuses one exchange.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1543 -> 1308 s, shuffle 8.65 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 2.40 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 1342 -> 1342 MB; at 6 GB of input CPU 9142 -> 6541 s, shuffle 58.84 -> 31.39 GB, spill 3.69 -> 3.69 GB, read 16.07 -> 15.39 GB, longest task 60 -> 54 s, peak JVM execution memory of a task 1518 -> 1787 MB; with hot keys, at 1 GB of input CPU 1660 -> 954 s, shuffle 7.53 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 2.01 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 1275 -> 1275 MB.

@@ -115,7 +115,8 @@ def dense_codes(values: DataFrame, col: str, name: str, buckets: int | None = No
         cores = values.sparkSession.sparkContext.defaultParallelism
         buckets = max(64, 4 * cores) if numeric else 64
     cuts = _range_cuts(distinct, col, buckets)
-    with_bucket = _with_range(distinct, col, cuts, numeric)
+    # the join below asks for a range; asked for here, both its sides share one exchange of the values
+    with_bucket = _with_range(distinct, col, cuts, numeric).filter(F.col("_r").isNotNull())
     sizes = with_bucket.groupBy("_r").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_r", (F.sum("_size").over(Window.orderBy("_r")) - F.col("_size"))
                            .alias("_offset"))

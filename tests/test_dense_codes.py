@@ -31,3 +31,11 @@ def test_text_codes_follow_spark_string_order(spark):
     df = spark.createDataFrame([(x,) for x in ["b", "a", "İ", "ç", "a", None]], "v string")
     got = sorted((r.c, r.v) for r in dense_codes(df, "v", "c").collect())
     assert got == [(0, "a"), (1, "b"), (2, "ç"), (3, "İ")]
+
+
+def test_numbers_are_deduplicated_once(spark, scratch):
+    spark.range(100).selectExpr("id % 40 v").write.parquet(f"{scratch}/values")
+    coded = dense_codes(spark.read.parquet(f"{scratch}/values"), "v", "c")
+    assert sorted(map(tuple, coded.collect())) == [(i, i) for i in range(40)]
+    plan = coded._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 1
